@@ -1,0 +1,20 @@
+"""Join helpers that broadcast a side only behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a dimension table may have to be broadcast; beyond it a shuffle join is planned.
+DEFAULT_BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Return ``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
+
+    The count runs a job over the small side only (a dimension table such as the file
+    list), so the large side is never scanned twice.  Above the bound the join falls back
+    to the planner's choice (shuffle hash or sort-merge, re-planned by AQE at run time).
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
