@@ -18,8 +18,9 @@ def rider_class(raw: Column) -> Column:
     anything else, null included, is other.
     """
     t = F.lower(raw)
+    registered = t.contains("member") | t.contains("registered") | t.contains("subscriber")
     return (
         F.when(t.contains("casual"), F.lit(CASUAL))
-        .when(t.contains("member") | t.contains("registered") | t.contains("subscriber"), F.lit(REGISTERED))
+        .when(registered, F.lit(REGISTERED))
         .otherwise(F.lit(OTHER))
     )

@@ -28,51 +28,70 @@ def strip_blank(c: Column) -> Column:
     return F.btrim(c, F.lit(BLANKS))
 
 
-def _from_parts(parts: Column, y: int, mo: int, d: int, h: int, mi: int, s: int, has_s: Column) -> Column:
-    """Start of the hour of a date-time given as digit groups, null unless it is a real one.
+def _let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` (a one-element ``transform``).
 
-    ``parts`` is the array of digit runs of the text; the indices say which run is which.
-    Minutes and seconds are validated but dropped, since only the hour is kept.
+    Keeps a costly intermediate (trimmed text, its digit runs) from being recomputed
+    when the result is referenced several times, even after the optimizer inlines the
+    whole expression into a pushed-down filter.
     """
-    def at(i: int) -> Column:
-        return F.element_at(parts, i).cast("int")
+    return F.transform(F.array(value), body)[0]
 
-    sec = F.when(has_s, at(s)).otherwise(F.lit(0))
-    ok = at(mi).between(0, 59) & sec.between(0, 59) & at(h).between(0, 23)
-    return F.when(ok, F.try_make_timestamp_ntz(at(y), at(mo), at(d), at(h), F.lit(0), F.lit(0)))
+
+def _digit_runs(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(r"(\d+)"), 1)
+
+
+def _parts(runs: Column, order: tuple[int, int, int, int, int, int]) -> Column:
+    """Struct of integer date-time parts picked from the digit runs by position."""
+    names = ["y", "mo", "d", "h", "mi", "s"]
+    return F.struct(*[F.try_element_at(runs, F.lit(i)).cast("int").alias(n) for n, i in zip(names, order)])
+
+
+def _hour_of(p: Column, keep_minutes: bool = False) -> Column:
+    """Timestamp of the parts struct, null unless it is a real date-time.
+
+    Minutes and seconds are validated; with ``keep_minutes`` False the result is the
+    start of the hour.
+    """
+    sec = F.coalesce(p["s"], F.lit(0))
+    ok = p["mi"].between(0, 59) & sec.between(0, 59) & p["h"].between(0, 23)
+    mi = p["mi"] if keep_minutes else F.lit(0)
+    ss = sec if keep_minutes else F.lit(0)
+    return F.when(ok, F.try_make_timestamp_ntz(p["y"], p["mo"], p["d"], p["h"], mi, ss))
 
 
 def start_hour(raw: Column) -> Column:
-    """Trip start text -> the start of its wall-clock hour (timestamp_ntz), null when invalid.
+    """Trip start text -> start of its wall-clock hour (timestamp_ntz), null when invalid.
 
     Accepts ``YYYY-MM-DD[T ]HH:MM[:SS[.fff]]`` and ``M/D/YYYY H:MM[:SS]`` after trimming
     surrounding white space; anything else, including impossible calendar values such as
-    ``2023-02-30`` or hour 25, is null.  One shape test and one digit-run extraction per
-    row keep the regex work small on the largest table.
+    ``2023-02-30`` or hour 25, is null.  Each intermediate is bound once, so a row costs
+    one trim, at most two shape tests and one digit-run extraction.
     """
-    t = strip_blank(raw)
-    parts = F.regexp_extract_all(t, F.lit(r"(\d+)"), 1)
-    n = F.size(parts)
-    return F.when(t.rlike(ISO_START), _from_parts(parts, 1, 2, 3, 4, 5, 6, n >= 6)).when(
-        t.rlike(US_START), _from_parts(parts, 3, 1, 2, 4, 5, 6, n >= 6)
-    )
 
+    def on_text(t: Column) -> Column:
+        shape = F.when(t.rlike(ISO_START), F.lit(1)).when(t.rlike(US_START), F.lit(2))
+
+        def on_shape(k: Column) -> Column:
+            def on_runs(runs: Column) -> Column:
+                parts = F.when(k == 1, _parts(runs, (1, 2, 3, 4, 5, 6))).otherwise(_parts(runs, (3, 1, 2, 4, 5, 6)))
+                return _let(parts, lambda p: _hour_of(p))
+
+            return F.when(k.isNotNull(), _let(_digit_runs(t), on_runs))
+
+        return _let(shape, on_shape)
 
-def report_hour(raw: Column) -> Column:
-    """Weather report time ``YYYY-MM-DD[T ]HH:MM:SS`` -> start of its hour, or null."""
-    parts = F.regexp_extract_all(raw, F.lit(r"(\d+)"), 1)
-    return F.when(raw.rlike(ISO_REPORT), _from_parts(parts, 1, 2, 3, 4, 5, 6, F.lit(True)))
+    return _let(strip_blank(raw), on_text)
 
 
 def report_time(raw: Column) -> Column:
-    """Weather report time text -> exact timestamp_ntz (seconds kept), or null."""
-    parts = F.regexp_extract_all(raw, F.lit(r"(\d+)"), 1)
+    """Weather report time ``YYYY-MM-DD[T ]HH:MM:SS`` -> exact timestamp_ntz, or null."""
 
-    def at(i: int) -> Column:
-        return F.element_at(parts, i).cast("int")
+    def on_runs(runs: Column) -> Column:
+        return _let(_parts(runs, (1, 2, 3, 4, 5, 6)), lambda p: _hour_of(p, keep_minutes=True))
 
-    ok = raw.rlike(ISO_REPORT) & at(5).between(0, 59) & at(6).between(0, 59) & at(4).between(0, 23)
-    return F.when(ok, F.try_make_timestamp_ntz(at(1), at(2), at(3), at(4), at(5), at(6)))
+    return F.when(raw.rlike(ISO_REPORT), _let(_digit_runs(raw), on_runs))
 
 
 def wall_clock_hours(ts: Column, origin_date: str) -> Column:

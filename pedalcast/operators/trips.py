@@ -103,18 +103,16 @@ def resolve_trip_lines(trip_records: DataFrame, detected: DataFrame) -> DataFram
     )
     start_text = F.when(F.col("start_position").isNotNull(), F.try_element_at(fields, F.col("start_position")))
     member_text = F.when(F.col("member_position").isNotNull(), F.try_element_at(fields, F.col("member_position")))
-    return lines.select(
+    picked = lines.select(
         "record_id",
         "system_code",
         "source_file",
         "line_no",
         start_text.alias("start_text"),
         member_text.alias("member_text"),
-    ).withColumns(
-        {
-            "hour": start_hour(F.col("start_text")),
-            "rider_class": rider_class(F.col("member_text")),
-        }
+    )
+    return picked.withColumns(
+        {"hour": start_hour(F.col("start_text")), "rider_class": rider_class(F.col("member_text"))}
     )
 
 
@@ -130,6 +128,16 @@ def valid_lines(lines: DataFrame) -> DataFrame:
     return lines.filter(F.col("hour").isNotNull())
 
 
+def _drop_invalid_group(agg: DataFrame) -> DataFrame:
+    """Removes the group of invalid lines (null hour) after aggregating.
+
+    The test is on an aggregate output (the count of non-null hours), which the optimizer
+    cannot push below the aggregate, so the parse runs once per line, in the projection
+    that feeds the aggregate.
+    """
+    return agg.filter(F.col("_valid") > 0).drop("_valid")
+
+
 def file_hour_counts(lines: DataFrame) -> DataFrame:
     """Valid lines counted per (system_code, source_file, hour) and rider class.
 
@@ -137,7 +145,8 @@ def file_hour_counts(lines: DataFrame) -> DataFrame:
     hourly counts are derived from; Spark combines map-side before the shuffle, so the
     shuffle carries at most one row per file-hour from each task.
     """
-    return valid_lines(lines).groupBy("system_code", "source_file", "hour").agg(*_class_counts())
+    agg = lines.groupBy("system_code", "source_file", "hour").agg(*_class_counts(), F.count("hour").alias("_valid"))
+    return _drop_invalid_group(agg)
 
 
 def hourly_trip_counts(lines: DataFrame) -> DataFrame:
@@ -146,14 +155,12 @@ def hourly_trip_counts(lines: DataFrame) -> DataFrame:
     One row per system-hour with at least one valid line, including hours outside the
     year and hours whose lines are all ``other``.
     """
-    return (
-        valid_lines(lines)
-        .groupBy("system_code", "hour")
-        .agg(
-            F.count_if(F.col("rider_class") == CASUAL).alias("casual_count"),
-            F.count_if(F.col("rider_class") == REGISTERED).alias("registered_count"),
-        )
+    agg = lines.groupBy("system_code", "hour").agg(
+        F.count_if(F.col("rider_class") == CASUAL).alias("casual_count"),
+        F.count_if(F.col("rider_class") == REGISTERED).alias("registered_count"),
+        F.count("hour").alias("_valid"),
     )
+    return _drop_invalid_group(agg)
 
 
 def hourly_counts_from_file_hours(fhc: DataFrame) -> DataFrame:
@@ -222,15 +229,9 @@ def enforce_unmapped_guard(guard: DataFrame, max_reported: int = 50) -> None:
 
 def member_value_mapping(lines: DataFrame) -> DataFrame:
     """Each distinct raw rider text of the valid lines, its class, and how many lines carry it."""
-    return (
-        valid_lines(lines)
-        .groupBy(F.col("member_text"))
-        .agg(F.count(F.lit(1)).alias("lines"))
-        .select(
-            "member_text",
-            rider_class(F.col("member_text")).alias("rider_class"),
-            "lines",
-        )
+    counted = lines.groupBy("member_text").agg(F.count("hour").alias("lines"))
+    return counted.filter(F.col("lines") > 0).select(
+        "member_text", rider_class(F.col("member_text")).alias("rider_class"), "lines"
     )
 
 

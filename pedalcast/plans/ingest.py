@@ -54,7 +54,7 @@ def ingest_trips(spark: SparkSession, data_dir: str, enforce: bool = True) -> Tr
     detected, lines = trip_lines(spark, data_dir)
     if enforce:
         trip_ops.require_resolved_columns(detected)
-    file_hours = materialize(trip_ops.file_hour_counts(lines))
+    file_hours = materialize(trip_ops.file_hour_counts(lines), "file-hour-counts")
     audit = trip_ops.trip_file_audit(detected, file_hours)
     guard = trip_ops.unmapped_ratio_guard(audit)
     if enforce:

@@ -8,6 +8,8 @@ invents a machine-local folder.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -30,7 +32,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and return a DataFrame reading it back."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A new, unique folder name under the checkpoint folder for one materialized result."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/pedalcast/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet under the checkpoint folder and return a DataFrame reading it.
+
+    One job computes and writes the result (a plain ``checkpoint()`` would compute it
+    twice unless cached); readers then start from the files, so the lineage is cut and
+    a lost executor never forces the upstream scan to run again.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

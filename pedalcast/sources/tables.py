@@ -14,27 +14,42 @@ from pyspark.sql import functions as F
 
 TRIP_FIELDS = [f"f{i:02d}" for i in range(1, 13)]
 
+# Declared schemas of the raw tables (no inference pass over the files).
+SYSTEMS_SCHEMA = (
+    "system_code string, system_name string, city string, weather_station string, tz_name string, "
+    "opened_on date, dock_count int"
+)
+TRIP_FILES_SCHEMA = "source_file string, system_code string, header_names array<string>, delivered_at timestamp"
+TRIP_RECORDS_SCHEMA = "record_id bigint, system_code string, source_file string, line_no bigint, " + ", ".join(
+    f"{f} string" for f in TRIP_FIELDS
+)
+WEATHER_REPORTS_SCHEMA = (
+    "station string, report_type string, report_date string, hourly_dry_bulb_temperature string, "
+    "hourly_relative_humidity string, hourly_wind_speed string, hourly_precipitation string, remarks string"
+)
+EVENTS_SCHEMA = "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, props string"
+
 
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
 def read_systems(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, "systems")).select("system_code", "weather_station")
+    return spark.read.schema(SYSTEMS_SCHEMA).parquet(table_path(data_dir, "systems")).select("system_code", "weather_station")
 
 
 def read_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, "trip_files")).select(
+    return spark.read.schema(TRIP_FILES_SCHEMA).parquet(table_path(data_dir, "trip_files")).select(
         "source_file", "system_code", "header_names", "delivered_at"
     )
 
 
 def read_trip_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, "trip_records"))
+    return spark.read.schema(TRIP_RECORDS_SCHEMA).parquet(table_path(data_dir, "trip_records"))
 
 
 def read_weather_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, "weather_reports")).select(
+    return spark.read.schema(WEATHER_REPORTS_SCHEMA).parquet(table_path(data_dir, "weather_reports")).select(
         "station",
         "report_type",
         "report_date",
@@ -45,4 +60,4 @@ def read_weather_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, "events")).select("event_id", "ts", "event_type")
+    return spark.read.schema(EVENTS_SCHEMA).parquet(table_path(data_dir, "events")).select("event_id", "ts", "event_type")
