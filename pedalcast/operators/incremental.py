@@ -1,0 +1,76 @@
+"""Incremental maintenance of stored tables as trip files arrive.
+
+A store is a folder of committed versions.  A run reads the newest committed version,
+applies the new files and writes the next version in full, then commits it by writing
+the version's log of applied files.  A run stopped before its commit leaves no trace
+that readers see; running it again rewrites the same uncommitted version.  A file
+already in the log is never applied again.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from . import trips as trip_ops
+
+KEY = ["system_code", "hour"]
+
+
+def _versions(spark: SparkSession, store: str) -> list[int]:
+    """Committed version numbers, read from the commit logs (a listing of the store)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(store)
+    fs = path.getFileSystem(conf)
+    if not fs.exists(path):
+        return []
+    found = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith("log_v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            found.append(int(name.split("=")[1]))
+    return sorted(found)
+
+
+def latest_version(spark: SparkSession, store: str) -> int | None:
+    versions = _versions(spark, store)
+    return versions[-1] if versions else None
+
+
+def read_version(spark: SparkSession, store: str, version: int) -> tuple[DataFrame, DataFrame]:
+    data = spark.read.parquet(os.path.join(store, f"data_v={version}"))
+    log = spark.read.parquet(os.path.join(store, f"log_v={version}"))
+    return data, log
+
+
+def commit(data: DataFrame, applied: DataFrame, store: str, version: int) -> None:
+    """Write the version's data, then its applied-file log (the commit)."""
+    data.write.mode("overwrite").parquet(os.path.join(store, f"data_v={version}"))
+    applied.write.mode("overwrite").parquet(os.path.join(store, f"log_v={version}"))
+
+
+def pending_files(trip_files: DataFrame, applied: DataFrame | None) -> DataFrame:
+    """Offered files not yet applied, by source_file."""
+    if applied is None:
+        return trip_files
+    return trip_files.join(applied.select("source_file"), "source_file", "left_anti")
+
+
+def batch_counts(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Hourly counts of the lines of the given files only."""
+    chosen = lines.join(files.select("source_file"), "source_file", "left_semi")
+    return trip_ops.hourly_trip_counts(chosen)
+
+
+def merge_counts(stored: DataFrame | None, increment: DataFrame) -> DataFrame:
+    """Stored counts plus the increment per key; new keys are inserted."""
+    if stored is None:
+        return increment
+    both = stored.unionByName(increment)
+    return both.groupBy(*KEY).agg(
+        F.sum("casual_count").cast("long").alias("casual_count"),
+        F.sum("registered_count").cast("long").alias("registered_count"),
+    )

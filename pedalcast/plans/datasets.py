@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import dashboard, distributions, quality, reports, summaries
+from ..operators import dashboard, distributions, modeling, quality, reports, summaries
 from ..operators import master as master_ops
 from ..operators import trips as trip_ops
 from ..operators import weather as weather_ops
 from ..operators.spine import hour_spine
 from ..sources import tables
 from . import ingest
+from .storage import materialize, scratch_path
 
 YEAR = ingest.DEFAULT_YEAR
 
@@ -227,3 +228,70 @@ def season_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_trend_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.weather_trend_lines(master(spark, data_dir))
+
+
+# Models ---------------------------------------------------------------------------------
+
+def _model_rows(spark: SparkSession, data_dir: str, with_folds: bool):
+    split_rows = modeling.with_split(materialize(master(spark, data_dir), "master"))
+    modeling.require_both_sides(split_rows)
+    return modeling.fit_rows(split_rows, with_folds=with_folds)
+
+
+def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.chronological_split(master(spark, data_dir))
+
+
+def time_series_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    split_rows = modeling.with_split(master(spark, data_dir))
+    modeling.require_both_sides(split_rows)
+    return modeling.time_series_folds(split_rows)
+
+
+def forest_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.forest_design_matrix(modeling.with_split(master(spark, data_dir)))
+
+
+def fit_linear_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    pred = modeling.linear_predictions(_model_rows(spark, data_dir, with_folds=False))
+    return pred.select("system_code", "hour", "actual", pred["prediction"].alias("baseline_prediction"))
+
+
+def fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    pred = modeling.forest_predictions(_model_rows(spark, data_dir, with_folds=False))
+    return pred.select("system_code", "hour", "actual", pred["prediction"].alias("improved_prediction"))
+
+
+def test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.test_predictions(_model_rows(spark, data_dir, with_folds=False))
+
+
+def model_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.with_residuals(test_predictions(spark, data_dir))
+
+
+def forecast_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.forecast_window(test_predictions(spark, data_dir))
+
+
+def model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.model_metrics(_model_rows(spark, data_dir, with_folds=True))
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.feature_importance(_model_rows(spark, data_dir, with_folds=False))
+
+
+def save_models(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Fit, save, reload and score: the reloaded models' test predictions.
+
+    ``model_dir`` defaults to a new folder under the session's checkpoint folder.
+    """
+    rows = _model_rows(spark, data_dir, with_folds=False)
+    path = model_dir or scratch_path(spark, "models")
+    modeling.save_models(rows, path)
+    return modeling.score_saved_models(spark, path, rows)
+
+
+def trend_bootstrap_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    return distributions.trend_bootstrap_bands(master(spark, data_dir))
