@@ -411,7 +411,8 @@ def score_saved_models(spark, path: str, rows: DataFrame) -> DataFrame:
     """
     models = spark.read.parquet(path)
     test = rows.filter((F.col("fit") == 0) & (F.col("role") == "test"))
-    chunks = models.groupBy("system_code", "model").agg(F.max("chunk").alias("_m"))
+    # A separate read of the small model table, so the two sides of the co-group differ.
+    chunks = spark.read.parquet(path).groupBy("system_code", "model").agg(F.max("chunk").alias("_m"))
     keyed = test.join(chunks, "system_code").withColumn(
         "chunk", F.explode(F.sequence(F.lit(0), F.col("_m")))
     ).drop("_m")

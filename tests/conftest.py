@@ -20,14 +20,21 @@ def data_root() -> str:
     return root
 
 
+REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
+
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="pedalcast-tests-")
+    # Python workers import the package for grouped pandas functions.
+    os.environ["PYTHONPATH"] = REPO + os.pathsep + os.environ.get("PYTHONPATH", "")
     builder = (
         SparkSession.builder.master("local[4]")
         .appName("pedalcast-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.driver.memory", "6g")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
     )
@@ -51,3 +58,8 @@ def sf001():
 @pytest.fixture(scope="session")
 def sf0001():
     return os.path.join(data_root(), "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_dir():
+    return os.path.join(data_root(), "odd")
