@@ -61,28 +61,43 @@ def _hour_of(p: Column, keep_minutes: bool = False) -> Column:
     return F.when(ok, F.try_make_timestamp_ntz(p["y"], p["mo"], p["d"], p["h"], mi, ss))
 
 
-def start_hour(raw: Column) -> Column:
-    """Trip start text -> start of its wall-clock hour (timestamp_ntz), null when invalid.
+def _iso_parts(t: Column) -> Column:
+    """Parts of text already known to have the ISO shape, read at fixed positions."""
+    def at(pos: int, n: int) -> Column:
+        return F.substring(t, pos, n).cast("int")
+
+    return F.struct(
+        at(1, 4).alias("y"), at(6, 2).alias("mo"), at(9, 2).alias("d"), at(12, 2).alias("h"),
+        at(15, 2).alias("mi"), F.when(F.length(t) >= 19, at(18, 2)).alias("s"),
+    )
 
-    Accepts ``YYYY-MM-DD[T ]HH:MM[:SS[.fff]]`` and ``M/D/YYYY H:MM[:SS]`` after trimming
-    surrounding white space; anything else, including impossible calendar values such as
-    ``2023-02-30`` or hour 25, is null.  Each intermediate is bound once, so a row costs
-    one trim, at most two shape tests and one digit-run extraction.
-    """
 
-    def on_text(t: Column) -> Column:
-        shape = F.when(t.rlike(ISO_START), F.lit(1)).when(t.rlike(US_START), F.lit(2))
+def _us_parts(t: Column) -> Column:
+    """Parts of text already known to have the M/D/YYYY H:MM[:SS] shape."""
+
+    def from_pieces(a: Column) -> Column:
+        def at(i: int) -> Column:
+            return F.try_element_at(a, F.lit(i)).cast("int")
 
-        def on_shape(k: Column) -> Column:
-            def on_runs(runs: Column) -> Column:
-                parts = F.when(k == 1, _parts(runs, (1, 2, 3, 4, 5, 6))).otherwise(_parts(runs, (3, 1, 2, 4, 5, 6)))
-                return _let(parts, lambda p: _hour_of(p))
+        return F.struct(at(3).alias("y"), at(1).alias("mo"), at(2).alias("d"), at(4).alias("h"),
+                        at(5).alias("mi"), at(6).alias("s"))
 
-            return F.when(k.isNotNull(), _let(_digit_runs(t), on_runs))
+    return _let(F.split(t, r"[/ :]"), from_pieces)
 
-        return _let(shape, on_shape)
 
-    return _let(strip_blank(raw), on_text)
+def start_hour(raw: Column) -> Column:
+    """Trip start text -> start of its wall-clock hour (timestamp_ntz), null when invalid.
+
+    Accepts ``YYYY-MM-DD[T ]HH:MM[:SS[.fff]]`` and ``M/D/YYYY H:MM[:SS]`` after trimming
+    surrounding white space; anything else, including impossible calendar values such as
+    ``2023-02-30`` or hour 25, is null.  ISO text, the common form, is read at fixed
+    positions with cheap string functions that stay in generated code; only the rarer
+    US form binds its regex split once in a lambda.
+    """
+    t = strip_blank(raw)
+    return F.when(t.rlike(ISO_START), _hour_of(_iso_parts(t))).when(
+        t.rlike(US_START), _let(_us_parts(t), lambda p: _hour_of(p))
+    )
 
 
 def report_time(raw: Column) -> Column:
