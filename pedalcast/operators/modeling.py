@@ -208,17 +208,23 @@ def _forest_design(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return encode(pdf, is_train, FOREST_NUMERIC, FOREST_CATEGORICAL, LEVELS), is_train
 
 
-def _forest_chunk_group(n_trees: int, seed: int):
+def _forest_chunk_group(n_trees: int, seed: int, chunks: list[int] | None = None):
+    """Fits the group's tree chunks (its own ``chunk`` column, or every id in ``chunks``)."""
+
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("hour")
         X, is_train = _forest_design(pdf)
         y = pdf[TARGET].to_numpy(dtype=float)
-        forest = fit_trees(X[is_train], y[is_train], n_trees, seed, int(pdf["chunk"].iloc[0]))
         test = pdf[~is_train]
-        return pd.DataFrame(
-            {"system_code": test["system_code"], "fit": test["fit"], "chunk": test["chunk"], "hour": test["hour"],
-             "actual": test[TARGET].astype("int64"), "prediction": forest.predict(X[~is_train])}
-        )
+        ids = chunks if chunks is not None else [int(pdf["chunk"].iloc[0])]
+        frames = []
+        for chunk in ids:
+            forest = fit_trees(X[is_train], y[is_train], n_trees, seed, chunk)
+            frames.append(pd.DataFrame(
+                {"system_code": test["system_code"], "fit": test["fit"], "chunk": chunk, "hour": test["hour"],
+                 "actual": test[TARGET].astype("int64"), "prediction": forest.predict(X[~is_train])}
+            ))
+        return pd.concat(frames, ignore_index=True)
 
     return run
 
@@ -248,18 +254,31 @@ def spread_groups(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def forest_predictions(
-    rows: DataFrame, n_trees: int = FOREST_TREES, seed: int = FOREST_SEED, chunks: int = FOREST_CHUNKS
+    rows: DataFrame,
+    n_trees: int = FOREST_TREES,
+    seed: int = FOREST_SEED,
+    chunks: int = FOREST_CHUNKS,
+    spread_chunks: bool = True,
 ) -> DataFrame:
-    """Random forest per (system, fit): ``chunks`` groups of n_trees / chunks seeded trees each.
+    """Random forest per (system, fit): ``chunks`` seeded chunks of n_trees / chunks trees.
 
-    The forest's prediction is the mean over its trees, i.e. the mean of the equal-sized
-    chunks' means, taken by a Spark aggregate.
+    With ``spread_chunks`` each chunk is its own group (rows copied once per chunk), which
+    uses many cores when there are few systems; without it one task fits a group's chunks
+    in turn, which avoids the copies when groups already outnumber the cores.  Either
+    way the forest's prediction is the mean of the chunks' means summed in chunk order,
+    so the two modes give identical results.
     """
     per_chunk = n_trees // chunks
-    keys = ["system_code", "fit", "chunk"]
-    parts = spread_groups(_chunked(rows, chunks), keys).groupBy(*keys).applyInPandas(
-        _forest_chunk_group(per_chunk, seed), _CHUNK_PRED_SCHEMA
-    )
+    if spread_chunks:
+        keys = ["system_code", "fit", "chunk"]
+        parts = spread_groups(_chunked(rows, chunks), keys).groupBy(*keys).applyInPandas(
+            _forest_chunk_group(per_chunk, seed), _CHUNK_PRED_SCHEMA
+        )
+    else:
+        keys = ["system_code", "fit"]
+        parts = spread_groups(rows, keys).groupBy(*keys).applyInPandas(
+            _forest_chunk_group(per_chunk, seed, list(range(chunks))), _CHUNK_PRED_SCHEMA
+        )
     return parts.groupBy("system_code", "fit", "hour").agg(
         F.first("actual").alias("actual"), ordered_mean("chunk", "prediction").alias("prediction")
     )
@@ -298,6 +317,11 @@ def feature_importance(
     )
 
 
+def spread_chunks_for(systems: int, fits: int, parallelism: int) -> bool:
+    """Spread tree chunks over tasks only while (system, fit) groups are fewer than the cores."""
+    return systems * fits < 2 * parallelism
+
+
 def test_predictions(rows: DataFrame, **forest_args) -> DataFrame:
     """Both models' predictions for every test hour of the final split (fit 0)."""
     final = rows.filter(F.col("fit") == 0)
