@@ -191,11 +191,14 @@ def _model_tables(master: DataFrame) -> dict[str, DataFrame]:
     split_rows = modeling.with_split(master)
     modeling.require_both_sides(split_rows)
     final = modeling.fit_rows(split_rows, with_folds=False)
-    predictions = modeling.test_predictions(final)
+    systems = master.select("system_code").distinct().count()
+    cores = master.sparkSession.sparkContext.defaultParallelism
+    predictions = modeling.test_predictions(final, spread_chunks=modeling.spread_chunks_for(systems, 1, cores))
+    cv_args = {"spread_chunks": modeling.spread_chunks_for(systems, 1 + modeling.FOLDS, cores)}
     return {
         "test_predictions": predictions,
         "model_residuals": modeling.with_residuals(predictions),
-        "model_metrics": modeling.model_metrics(modeling.fit_rows(split_rows, with_folds=True)),
+        "model_metrics": modeling.model_metrics(modeling.fit_rows(split_rows, with_folds=True), **cv_args),
         "random_forest_feature_importance": modeling.feature_importance(final),
     }
 
@@ -234,7 +237,13 @@ def write_json_reports(spark: SparkSession, data_dir: str, output_dir: str | Non
     reports = {
         "column_detection_log": spark.read.json(os.path.join(out, "_ingest", "trip_file_audit")),
         "data_quality_report": quality.data_quality_report(master, YEAR),
-        "model_metrics": modeling.model_metrics(modeling.fit_rows(split_rows, with_folds=True)),
+        "model_metrics": modeling.model_metrics(
+            modeling.fit_rows(split_rows, with_folds=True),
+            spread_chunks=modeling.spread_chunks_for(
+                master.select("system_code").distinct().count(), 1 + modeling.FOLDS,
+                spark.sparkContext.defaultParallelism,
+            ),
+        ),
     }
     written = []
     for name, df in reports.items():
