@@ -124,10 +124,6 @@ def _class_counts() -> list[Column]:
     ]
 
 
-def valid_lines(lines: DataFrame) -> DataFrame:
-    return lines.filter(F.col("hour").isNotNull())
-
-
 def _drop_invalid_group(agg: DataFrame) -> DataFrame:
     """Removes the group of invalid lines (null hour) after aggregating.
 
