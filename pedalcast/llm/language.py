@@ -17,8 +17,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pedalcast.llm import words
 
@@ -65,13 +67,14 @@ def learn_profiles(samples: DataFrame, size: int = 400) -> DataFrame:
     return counts.withColumn("rank", F.row_number().over(by_count) - 1).where(F.col("rank") < size).select("lang", "gram", "rank")
 
 
-def identify(documents: DataFrame, profiles: DataFrame, size: int = 400) -> DataFrame:
-    """``documents`` (doc_id, text, ...) with lang_pred and score, its other columns dropped except doc_id.
+def identify(documents: DataFrame, profiles: DataFrame, size: int = 400, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The ``keep`` columns of ``documents`` (text, ...) with lang_pred and score, which replace columns of these names.
 
     The profiles are gathered on the driver: ``size`` rows for each language, whatever the
     number of documents.  ``score`` is 1 when every n-gram has its profile rank, 0 when the
     profile has none of them.
     """
+    keep = tuple(c for c in keep if c not in ("lang_pred", "score"))
     rows = profiles.toPandas()
     langs = sorted(rows["lang"].unique())
     grams = np.unique(rows["gram"].to_numpy("int64"))
@@ -89,10 +92,12 @@ def identify(documents: DataFrame, profiles: DataFrame, size: int = 400) -> Data
         best = int(moved.argmin())
         return langs[best], 1.0 - float(moved[best]) / (size * len(top))
 
-    def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [closest(t) for t in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "lang_pred": [x[0] for x in found], "score": [x[1] for x in found]})
+            found = [closest(t) for t in batch.column(0).to_pylist()]
+            new = pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], *new], names=[*keep, "lang_pred", "score"])
 
-    schema = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, lang_pred string, score double"
-    return documents.select("doc_id", "text").mapInPandas(judge, schema)
+    rows = documents.select(F.col("text").alias("_judged"), *keep)
+    schema = T.StructType([*rows.schema.fields[1:], T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
+    return rows.mapInArrow(judge, schema)

@@ -7,10 +7,12 @@ embedding, label).
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalcast.llm import copies, language, licences, lines, mixing, quality, toxicity
+from pedalcast.llm import copies, language, licences, lines, mixing, pieces, quality, similar_texts, similar_vectors, toxicity
 from pedalcast.plans.storage import materialize
 
 
@@ -69,3 +71,23 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """Licences whose notice or text a document carries as a line, a paragraph or its whole text."""
     return licences.find_licences(_table(spark, folder, "documents"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Class of near-duplicates of every document, by word 5-grams with a similarity of 0.8 or more."""
+    return similar_texts.join_similar(_table(spark, folder, "documents"))
+
+
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings of one label that are near-duplicates: a cosine of 0.98 or more."""
+    return similar_vectors.find_similar(_table(spark, folder, "embeddings"))
+
+
+def document_pieces(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
+    """SentencePiece ids of every document.
+
+    ``model_file`` is a BPE vocabulary, by default ``piece_bpe_32k.model`` in the folder that
+    the environment variable TOKENIZER_DIR names.
+    """
+    vocabulary = pieces.Vocabulary.load(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "bpe")
+    return pieces.encode(_table(spark, folder, "documents"), vocabulary)
