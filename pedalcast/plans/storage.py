@@ -2,8 +2,8 @@
 
 Results reused by several downstream steps are written once to the shared checkpoint
 folder the cluster names in ``spark.checkpoint.dir`` (a reliable checkpoint survives lost
-executors, unlike a local one).  The setting is read from the session; nothing here
-invents a machine-local folder.
+executors, unlike a local one).  Without that setting they go to the warehouse, which all
+machines of a cluster share as well.
 """
 
 from __future__ import annotations
@@ -13,23 +13,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-class StorageNotConfigured(RuntimeError):
-    pass
-
-
 def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared folder for intermediate results: ``spark.checkpoint.dir``, else the warehouse."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-    if not configured:
-        raise StorageNotConfigured(
-            "Set spark.checkpoint.dir to a shared folder (e.g. on HDFS or object storage) "
-            "so intermediate results can be materialized."
-        )
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    return sc.getConf().get("spark.checkpoint.dir") or sc.getCheckpointDir() or spark.conf.get("spark.sql.warehouse.dir")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
