@@ -120,7 +120,7 @@ def drop_shared_lines(documents: DataFrame, least_chars: int = 20, least_docs: i
     dropped = materialize(dropped, "shared-lines")
     runs.drop()
 
-    marked = documents.join(dropped, (F.col("doc_id") == F.col("drop_doc")) & (text_hash == F.col("drop_text")), "left")
+    marked = documents.join(dropped.hint("merge"), (F.col("doc_id") == F.col("drop_doc")) & (text_hash == F.col("drop_text")), "left")
     own = split_lines(F.col("text"))
     kept = F.array_except(F.sequence(F.lit(0), F.size(own) - 1), F.col("drop"))
     kept_text = F.when(F.col("drop").isNull(), F.coalesce("text", F.lit(""))).otherwise(

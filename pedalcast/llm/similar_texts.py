@@ -185,7 +185,7 @@ def _compare(documents: DataFrame, texts: DataFrame, groups: DataFrame, key: str
 
     columns = f"text_id {key}, component {key}, blocks int, block int, copies long"
     ready = (
-        documents.select(F.col("doc_id").alias("text_id"), "text").join(members, "text_id")
+        documents.select(F.col("doc_id").alias("text_id"), "text").join(members.hint("merge"), "text_id")
         .select("text_id", "component", "blocks", "block", "copies", "text")
         .mapInPandas(prepare, f"{columns}, grams binary, sketch binary")
     )
