@@ -14,8 +14,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import trips as trip_ops
-
 KEY = ["system_code", "hour"]
 
 
@@ -59,12 +57,6 @@ def pending_files(trip_files: DataFrame, applied: DataFrame | None) -> DataFrame
     return trip_files.join(applied.select("source_file"), "source_file", "left_anti")
 
 
-def batch_counts(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Hourly counts of the lines of the given files only."""
-    chosen = lines.join(files.select("source_file"), "source_file", "left_semi")
-    return trip_ops.hourly_trip_counts(chosen)
-
-
 def merge_counts(stored: DataFrame | None, increment: DataFrame) -> DataFrame:
     """Stored counts plus the increment per key; new keys are inserted."""
     if stored is None:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from ..functions.calendar import SEASONS, TIMES_OF_DAY
 from ..models.design import apply_least_squares, encode, fit_encoder, fit_least_squares, transform
 from ..models.forest import fit_trees
+from ..plans.storage import materialize
 
 TEST_SIZE = 0.2
 FOLDS = 5
@@ -73,7 +74,6 @@ def require_both_sides(split_rows: DataFrame) -> None:
         .filter((F.col("_cut") <= 0) | (F.col("_cut") >= F.col("_n")))
         .select("system_code")
         .distinct()
-        .limit(20)
         .collect()
     )
     if bad:
@@ -168,7 +168,6 @@ def fit_rows(split_rows: DataFrame, folds: int = FOLDS, with_folds: bool = True)
 # Fits -----------------------------------------------------------------------------------
 
 _PRED_SCHEMA = "system_code string, fit int, hour timestamp_ntz, actual bigint, prediction double"
-_CHUNK_PRED_SCHEMA = "system_code string, fit int, chunk int, hour timestamp_ntz, actual bigint, prediction double"
 
 
 def _linear_frame(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -208,23 +207,22 @@ def _forest_design(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return encode(pdf, is_train, FOREST_NUMERIC, FOREST_CATEGORICAL, LEVELS), is_train
 
 
-def _forest_chunk_group(n_trees: int, seed: int, chunks: list[int] | None = None):
-    """Fits the group's tree chunks (its own ``chunk`` column, or every id in ``chunks``)."""
+_FIT_SCHEMA = (
+    "system_code string, fit int, chunk int, hour timestamp_ntz, actual bigint, prediction double, feature string, importance double"
+)
+
+
+def _forest_chunk_group(n_trees: int, seed: int):
+    names = feature_names(FOREST_NUMERIC, FOREST_CATEGORICAL)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("hour")
         X, is_train = _forest_design(pdf)
-        y = pdf[TARGET].to_numpy(dtype=float)
+        forest = fit_trees(X[is_train], pdf[TARGET].to_numpy(dtype=float)[is_train], n_trees, seed, int(pdf["chunk"].iloc[0]))
         test = pdf[~is_train]
-        ids = chunks if chunks is not None else [int(pdf["chunk"].iloc[0])]
-        frames = []
-        for chunk in ids:
-            forest = fit_trees(X[is_train], y[is_train], n_trees, seed, chunk)
-            frames.append(pd.DataFrame(
-                {"system_code": test["system_code"], "fit": test["fit"], "chunk": chunk, "hour": test["hour"],
-                 "actual": test[TARGET].astype("int64"), "prediction": forest.predict(X[~is_train])}
-            ))
-        return pd.concat(frames, ignore_index=True)
+        scored = test[["hour"]].assign(actual=test[TARGET].astype("Int64"), prediction=forest.predict(X[~is_train]))
+        weights = pd.DataFrame({"feature": names, "importance": forest.importances})
+        return pd.concat([scored, weights], ignore_index=True).assign(**{c: pdf[c].iloc[0] for c in ("system_code", "fit", "chunk")})
 
     return run
 
@@ -253,62 +251,28 @@ def spread_groups(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.repartition(n, *keys)
 
 
-def forest_predictions(
-    rows: DataFrame,
-    n_trees: int = FOREST_TREES,
-    seed: int = FOREST_SEED,
-    chunks: int = FOREST_CHUNKS,
-    spread_chunks: bool = True,
-) -> DataFrame:
-    """Random forest per (system, fit): ``chunks`` seeded chunks of n_trees / chunks trees.
-
-    With ``spread_chunks`` each chunk is its own group (rows copied once per chunk), which
-    uses many cores when there are few systems; without it one task fits a group's chunks
-    in turn, which avoids the copies when groups already outnumber the cores.  Either
-    way the forest's prediction is the mean of the chunks' means summed in chunk order,
-    so the two modes give identical results.
-    """
-    per_chunk = n_trees // chunks
-    if spread_chunks:
-        keys = ["system_code", "fit", "chunk"]
-        parts = spread_groups(_chunked(rows, chunks), keys).groupBy(*keys).applyInPandas(
-            _forest_chunk_group(per_chunk, seed), _CHUNK_PRED_SCHEMA
-        )
-    else:
-        keys = ["system_code", "fit"]
-        parts = spread_groups(rows, keys).groupBy(*keys).applyInPandas(
-            _forest_chunk_group(per_chunk, seed, list(range(chunks))), _CHUNK_PRED_SCHEMA
-        )
-    return parts.groupBy("system_code", "fit", "hour").agg(
-        F.first("actual").alias("actual"), ordered_mean("chunk", "prediction").alias("prediction")
-    )
+def fit_forests(rows: DataFrame, n_trees: int = FOREST_TREES, seed: int = FOREST_SEED, chunks: int = FOREST_CHUNKS) -> DataFrame:
+    """Fit each (system, fit) forest once; everything that is reported of it comes from this table.
 
+    A forest grows in ``chunks`` seeded parts, each in a task of its own.  A part returns its
+    predictions for the test hours (rows with an hour) and its feature importances (rows with
+    a feature).
+    """
+    keys = ["system_code", "fit", "chunk"]
+    return spread_groups(_chunked(rows, chunks), keys).groupBy(*keys).applyInPandas(_forest_chunk_group(n_trees // chunks, seed), _FIT_SCHEMA)
 
-def _importance_group(n_trees: int, seed: int):
-    names = feature_names(FOREST_NUMERIC, FOREST_CATEGORICAL)
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("hour")
-        X, is_train = _forest_design(pdf)
-        y = pdf[TARGET].to_numpy(dtype=float)
-        forest = fit_trees(X[is_train], y[is_train], n_trees, seed, int(pdf["chunk"].iloc[0]))
-        return pd.DataFrame(
-            {"system_code": pdf["system_code"].iloc[0], "feature": names, "importance_sum": forest.importances}
-        )
-
-    return run
+def forest_predictions(forests: DataFrame) -> DataFrame:
+    """The mean of the parts' predictions for each test hour of :func:`fit_forests`."""
+    return forests.filter(F.col("hour").isNotNull()).groupBy("system_code", "fit", "hour").agg(
+        F.first("actual").alias("actual"), ordered_mean("chunk", "prediction").alias("prediction")
+    )
 
 
-def feature_importance(
-    rows: DataFrame, n_trees: int = FOREST_TREES, seed: int = FOREST_SEED, chunks: int = FOREST_CHUNKS
-) -> DataFrame:
-    """Mean over trees of each tree's normalized impurity decrease, renormalized to sum 1."""
-    final = rows.filter(F.col("fit") == 0)
-    keys = ["system_code", "fit", "chunk"]
-    parts = spread_groups(_chunked(final, chunks), keys).groupBy(*keys).applyInPandas(
-        _importance_group(n_trees // chunks, seed), "system_code string, feature string, importance_sum double"
-    )
-    summed = parts.groupBy("system_code", "feature").agg(F.sum("importance_sum").alias("s"))
+def feature_importance(forests: DataFrame) -> DataFrame:
+    """Mean over the final forest's trees of each tree's normalized impurity decrease, renormalized to sum 1."""
+    parts = forests.filter((F.col("fit") == 0) & F.col("feature").isNotNull())
+    summed = parts.groupBy("system_code", "feature").agg(F.sum("importance").alias("s"))
     total = F.sum("s").over(Window.partitionBy("system_code"))
     normalized = summed.withColumn("importance", F.when(total > 0, F.col("s") / total).otherwise(F.lit(0.0)))
     order = Window.partitionBy("system_code").orderBy(F.col("importance").desc(), F.col("feature"))
@@ -317,16 +281,11 @@ def feature_importance(
     )
 
 
-def spread_chunks_for(systems: int, fits: int, parallelism: int) -> bool:
-    """Spread tree chunks over tasks only while (system, fit) groups are fewer than the cores."""
-    return systems * fits < 2 * parallelism
-
-
-def test_predictions(rows: DataFrame, **forest_args) -> DataFrame:
+def test_predictions(rows: DataFrame, forests: DataFrame) -> DataFrame:
     """Both models' predictions for every test hour of the final split (fit 0)."""
     final = rows.filter(F.col("fit") == 0)
     base = linear_predictions(final).select("system_code", "hour", "actual", F.col("prediction").alias("baseline_prediction"))
-    forest = forest_predictions(final, **forest_args).select(
+    forest = forest_predictions(forests.filter(F.col("fit") == 0)).select(
         "system_code", "hour", F.col("prediction").alias("improved_prediction")
     )
     return base.join(forest, ["system_code", "hour"])
@@ -357,11 +316,12 @@ def _metrics(pred: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def model_metrics(rows: DataFrame, **forest_args) -> DataFrame:
+def model_metrics(rows: DataFrame, forests: DataFrame) -> DataFrame:
     """Test metrics (fit 0) and the mean and population deviation over folds, per model."""
     linear = linear_predictions(rows).withColumn("model", F.lit(MODEL_NAMES["baseline"]))
-    forest = forest_predictions(rows, **forest_args).withColumn("model", F.lit(MODEL_NAMES["improved"]))
-    per_fit = _metrics(linear.unionByName(forest), ["system_code", "model", "fit"])
+    forest = forest_predictions(forests).withColumn("model", F.lit(MODEL_NAMES["improved"]))
+    # Stored, since both the test metrics and the folds' come from it.
+    per_fit = materialize(_metrics(linear.unionByName(forest), ["system_code", "model", "fit"]), "fit-metrics")
     test = per_fit.filter(F.col("fit") == 0).drop("fit")
     cv = per_fit.filter(F.col("fit") > 0).groupBy("system_code", "model").agg(
         *[F.avg(m).alias(f"cv_{m}_mean") for m in ["rmse", "mae", "r2"]],

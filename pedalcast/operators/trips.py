@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from ..functions.riders import CASUAL, OTHER, REGISTERED, rider_class
 from ..functions.timeparse import start_hour
 from ..sources.tables import TRIP_FIELDS
-from .joins import broadcast_if_small
 
 # Accepted headers for the trip start time, in priority order.
 START_CANDIDATES = ["start_time", "start time", "startdate", "start date", "started_at", "starttime"]
@@ -33,17 +32,13 @@ def normalize_header(c: Column) -> Column:
     return F.regexp_replace(F.lower(c), r"[^\p{L}\p{N}]", "")
 
 
-def _normalized_literal(name: str) -> str:
-    return "".join(ch for ch in name.lower() if ch.isalnum())
-
-
 def _best_header(headers: Column, candidates: list[str]) -> Column:
     """Struct (rank, neg_pos, header, position) of the header the candidate list picks.
 
     The first candidate (lowest rank) wins; among headers normalizing alike, the last one
     in header order wins (largest position, i.e. smallest ``neg_pos``).
     """
-    cand = F.array(*[F.lit(_normalized_literal(c)) for c in candidates])
+    cand = F.array(*[normalize_header(F.lit(c)) for c in candidates])
     scored = F.transform(
         headers,
         lambda h, i: F.struct(
@@ -80,23 +75,21 @@ def detect_trip_columns(trip_files: DataFrame) -> DataFrame:
     )
 
 
-def require_resolved_columns(detected: DataFrame, max_reported: int = 20) -> None:
-    """Fail when any file lacks a start or rider column, naming the files and their headers."""
+def require_resolved_columns(detected: DataFrame) -> None:
+    """Fail when any file lacks a start or rider column, naming all such files and their headers."""
     bad = detected.filter(F.col("start_position").isNull() | F.col("member_position").isNull())
-    rows = bad.select("source_file", "header_names").limit(max_reported).collect()
+    rows = bad.select("source_file", "header_names").orderBy("source_file").collect()
     if rows:
-        total = bad.count()
         listing = "; ".join(f"{r.source_file}: {list(r.header_names or [])}" for r in rows)
-        raise IngestError(f"Could not detect required trip columns in {total} file(s): {listing}")
+        raise IngestError(f"No start-time or no rider-type column in {len(rows)} file(s): {listing}")
 
 
 def resolve_trip_lines(trip_records: DataFrame, detected: DataFrame) -> DataFrame:
     """Trip lines with their start text, rider text, start hour, validity and rider class.
 
-    The per-file positions are joined to the lines; the file table is broadcast only when
-    its row count is within a bound, otherwise the join shuffles.
+    The per-file positions are joined to the lines; Spark picks the join by the file table's size.
     """
-    positions = broadcast_if_small(detected.select("source_file", "start_position", "member_position"))
+    positions = detected.select("source_file", "start_position", "member_position")
     fields = F.array(*[F.col(c) for c in TRIP_FIELDS])
     lines = trip_records.select("record_id", "system_code", "source_file", "line_no", *TRIP_FIELDS).join(
         positions, "source_file", "left"
@@ -211,16 +204,12 @@ def unmapped_ratio_guard(audit: DataFrame, max_share: float = MAX_OTHER_SHARE) -
     ).filter(F.col("other_share") > F.lit(max_share))
 
 
-def enforce_unmapped_guard(guard: DataFrame, max_reported: int = 50) -> None:
-    """Raise naming the offending files when the guard has any row."""
-    rows = guard.orderBy("trip_file").limit(max_reported).collect()
+def enforce_unmapped_guard(guard: DataFrame) -> None:
+    """Raise naming all offending files when the guard has any row."""
+    rows = guard.orderBy("trip_file").collect()
     if rows:
-        total = guard.count()
-        listing = ", ".join(f"{r.trip_file} ({r.other_share:.2%} other)" for r in rows)
-        raise IngestError(
-            f"{total} trip file(s) have too many rider types mapped to 'other': {listing}. "
-            "Review the rider type mapping before continuing."
-        )
+        listing = ", ".join(f"{r.trip_file} ({r.other_lines} of {r.valid_lines} lines)" for r in rows)
+        raise IngestError(f"Rider types are neither casual nor registered too often in {len(rows)} file(s): {listing}")
 
 
 def member_value_mapping(lines: DataFrame) -> DataFrame:

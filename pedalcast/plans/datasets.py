@@ -238,13 +238,6 @@ def _model_rows(spark: SparkSession, data_dir: str, with_folds: bool):
     return modeling.fit_rows(split_rows, with_folds=with_folds)
 
 
-def _forest_args(spark: SparkSession, data_dir: str, with_folds: bool) -> dict:
-    """Whether to spread a forest's tree chunks over tasks, from the number of systems."""
-    systems = tables.read_systems(spark, data_dir).count()
-    fits = 1 + (modeling.FOLDS if with_folds else 0)
-    return {"spread_chunks": modeling.spread_chunks_for(systems, fits, spark.sparkContext.defaultParallelism)}
-
-
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return modeling.chronological_split(master(spark, data_dir))
 
@@ -265,16 +258,13 @@ def fit_linear_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    pred = modeling.forest_predictions(
-        _model_rows(spark, data_dir, with_folds=False), **_forest_args(spark, data_dir, False)
-    )
+    pred = modeling.forest_predictions(modeling.fit_forests(_model_rows(spark, data_dir, with_folds=False)))
     return pred.select("system_code", "hour", "actual", pred["prediction"].alias("improved_prediction"))
 
 
 def test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return modeling.test_predictions(
-        _model_rows(spark, data_dir, with_folds=False), **_forest_args(spark, data_dir, False)
-    )
+    rows = _model_rows(spark, data_dir, with_folds=False)
+    return modeling.test_predictions(rows, modeling.fit_forests(rows))
 
 
 def model_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -286,11 +276,12 @@ def forecast_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return modeling.model_metrics(_model_rows(spark, data_dir, with_folds=True), **_forest_args(spark, data_dir, True))
+    rows = _model_rows(spark, data_dir, with_folds=True)
+    return modeling.model_metrics(rows, modeling.fit_forests(rows))
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return modeling.feature_importance(_model_rows(spark, data_dir, with_folds=False))
+    return modeling.feature_importance(modeling.fit_forests(_model_rows(spark, data_dir, with_folds=False)))
 
 
 def save_models(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:

@@ -45,6 +45,23 @@ def trip_lines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
     return detected, lines
 
 
+def require_sound_files(detected: DataFrame, guard: DataFrame) -> None:
+    """The gate for trip files in every job: stop at unreadable headers and at too many unmapped riders."""
+    trip_ops.require_resolved_columns(detected)
+    trip_ops.enforce_unmapped_guard(guard)
+
+
+def checked_counts(spark: SparkSession, data_dir: str, files: DataFrame) -> DataFrame:
+    """Hourly counts of the lines of the given files (source_file), after the gate has passed them."""
+    detected, lines = trip_lines(spark, data_dir)
+    detected = detected.join(files.select("source_file"), "source_file", "left_semi")
+    trip_ops.require_resolved_columns(detected)
+    chosen = lines.join(files.select("source_file"), "source_file", "left_semi")
+    file_hours = materialize(trip_ops.file_hour_counts(chosen), "file-hour-counts")
+    trip_ops.enforce_unmapped_guard(trip_ops.unmapped_ratio_guard(trip_ops.trip_file_audit(detected, file_hours)))
+    return trip_ops.hourly_counts_from_file_hours(file_hours)
+
+
 def ingest_trips(spark: SparkSession, data_dir: str, enforce: bool = True) -> TripIngest:
     """Header resolution, the per-file-hour aggregate, the audit, the guard and hourly counts.
 
@@ -80,6 +97,7 @@ def master_table(
     trips: TripIngest | None = None,
 ) -> DataFrame:
     """The master table of ``year`` for every system, after the ingest checks pass."""
+    run_generated_at = run_generated_at or master_ops.run_timestamp()
     trips = trips or ingest_trips(spark, data_dir)
     systems = tables.read_systems(spark, data_dir)
     weather = weather_ops.hourly_weather(systems, weather_observations(spark, data_dir), year)

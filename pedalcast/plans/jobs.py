@@ -19,7 +19,7 @@ from ..operators import weather as weather_ops
 from ..sources import sinks, tables
 from ..streaming import trip_stream
 from . import datasets, ingest
-from .storage import scratch_path
+from .storage import materialize, scratch_path
 
 YEAR = ingest.DEFAULT_YEAR
 MASTER_TABLE = "hourly_master"
@@ -31,16 +31,22 @@ def _out(spark: SparkSession, output_dir: str | None, label: str) -> str:
 
 def run_ingest(spark: SparkSession, data_dir: str, output_dir: str, year: int = YEAR,
                run_generated_at: str | None = None) -> DataFrame:
-    """Ingest job; writes audit, counts, weather, master and quality report; returns the master.
+    """Ingest job; writes audit, quarantined trips, counts, weather, master and quality report; returns the master.
 
-    Fails (before writing the master) when a file has no start or rider column or too
-    many unmapped rider types.  The quality report only warns.
+    Fails, after writing the audit and before anything else, when a file has no start or
+    rider column or too many unmapped rider types.  The quality report only warns.
     """
-    trips = ingest.ingest_trips(spark, data_dir, enforce=True)
+    run_generated_at = run_generated_at or master_ops.run_timestamp()
+    trips = ingest.ingest_trips(spark, data_dir, enforce=False)
     sinks.write_json(trips.audit, os.path.join(output_dir, "trip_file_audit"))
+    ingest.require_sound_files(trips.detected, trips.guard)
+    quarantined = trip_ops.quarantine_unparsed_trips(trips.lines)
+    quarantined.write.mode("overwrite").parquet(os.path.join(output_dir, "quarantined_trips"))
     trips.hourly_counts.write.mode("overwrite").parquet(os.path.join(output_dir, "hourly_trip_counts"))
     systems = tables.read_systems(spark, data_dir)
-    weather = weather_ops.hourly_weather(systems, ingest.weather_observations(spark, data_dir), year)
+    observations = os.path.join(output_dir, "weather_observations")
+    ingest.weather_observations(spark, data_dir).write.mode("overwrite").parquet(observations)
+    weather = weather_ops.hourly_weather(systems, spark.read.parquet(observations), year)
     weather.write.mode("overwrite").parquet(os.path.join(output_dir, "hourly_weather"))
     hourly_weather = spark.read.parquet(os.path.join(output_dir, "hourly_weather"))
     hourly_counts = spark.read.parquet(os.path.join(output_dir, "hourly_trip_counts"))
@@ -71,22 +77,22 @@ def load_master_to_database(spark: SparkSession, data_dir: str, url: str | None,
     sinks.write_jdbc(published, url, table, mode)
 
 
-def _delivery_batches(spark: SparkSession, data_dir: str, batches: int) -> list[list[str]]:
-    order = trip_stream.delivery_order(tables.read_trip_files(spark, data_dir))
-    size = max(1, -(-len(order) // batches))
-    return [order[i : i + size] for i in range(0, len(order), size)]
+def _delivery_batches(spark: SparkSession, data_dir: str, batches: int) -> list[DataFrame]:
+    """The trip files (source_file) in equal batches, in the order of their delivery."""
+    order = materialize(trip_stream.delivery_order(tables.read_trip_files(spark, data_dir)), "deliveries")
+    size = max(1, -(-order.count() // batches))
+    return [order.filter(F.floor(F.col("delivery") / size) == k).select("source_file") for k in range(batches)]
 
 
-def apply_trip_batch(spark: SparkSession, data_dir: str, store: str, files: list[str]) -> DataFrame:
+def apply_trip_batch(spark: SparkSession, data_dir: str, store: str, files: DataFrame) -> DataFrame:
     """Merge the counts of the offered files not yet applied into the stored count table."""
     version = inc.latest_version(spark, store)
     stored, applied = inc.read_version(spark, store, version) if version is not None else (None, None)
-    offered = tables.read_trip_files(spark, data_dir).filter(F.col("source_file").isin(files))
+    offered = tables.read_trip_files(spark, data_dir).join(files, "source_file", "left_semi")
     new = inc.pending_files(offered, applied).select("source_file")
     if new.limit(1).count() == 0:
         return stored
-    _, lines = ingest.trip_lines(spark, data_dir)
-    merged = inc.merge_counts(stored, inc.batch_counts(lines, new))
+    merged = inc.merge_counts(stored, ingest.checked_counts(spark, data_dir, new))
     log = new if applied is None else applied.unionByName(new)
     target = 0 if version is None else version + 1
     inc.commit(merged, log, store, target)
@@ -103,26 +109,28 @@ def incremental_trip_counts(spark: SparkSession, data_dir: str, store: str | Non
     return result.select("system_code", "hour", "casual_count", "registered_count")
 
 
-def upsert_master_batch(spark: SparkSession, data_dir: str, store: str, files: list[str], year: int = YEAR) -> DataFrame:
+def upsert_master_batch(spark: SparkSession, data_dir: str, store: str, files: DataFrame, year: int = YEAR) -> DataFrame:
     """First run: the full master from the offered files.  Later runs: rows whose counts
     changed get the new counts and this run's time; all other rows stay as they were."""
     run_at = master_ops.run_timestamp()
     version = inc.latest_version(spark, store)
     stored, applied = inc.read_version(spark, store, version) if version is not None else (None, None)
-    offered = tables.read_trip_files(spark, data_dir).filter(F.col("source_file").isin(files))
+    offered = tables.read_trip_files(spark, data_dir).join(files, "source_file", "left_semi")
     new = inc.pending_files(offered, applied).select("source_file")
     if new.limit(1).count() == 0:
         return stored
-    _, lines = ingest.trip_lines(spark, data_dir)
-    counts = inc.batch_counts(lines, new)
+    counts = ingest.checked_counts(spark, data_dir, new)
     if stored is None:
         systems = tables.read_systems(spark, data_dir)
         weather = weather_ops.hourly_weather(systems, ingest.weather_observations(spark, data_dir), year)
         data = master_ops.build_master(spark, systems, counts, weather, year, run_at)
         log = new
     else:
-        delta = counts.select("system_code", "hour", F.col("casual_count").alias("_dc"),
-                              F.col("registered_count").alias("_dr"))
+        # An hour that had no trips changes its flag even when the new ones are all of other riders.
+        flags = stored.select("system_code", "hour", "is_imputed_rides")
+        delta = counts.join(flags, ["system_code", "hour"]).filter(
+            "casual_count + registered_count > 0 or is_imputed_rides = 1"
+        ).select("system_code", "hour", F.col("casual_count").alias("_dc"), F.col("registered_count").alias("_dr"))
         changed = stored.join(delta, ["system_code", "hour"])
         casual = F.col("casual_count") + F.col("_dc")
         registered = F.col("registered_count") + F.col("_dr")
@@ -156,12 +164,12 @@ def streaming_hourly_trip_counts(spark: SparkSession, data_dir: str, work_dir: s
     """Stream every trip line in delivery order, stopping and restarting half-way."""
     work = _out(spark, work_dir, "trip-stream")
     landing, output, checkpoint = (os.path.join(work, p) for p in ("landing", "counts", "checkpoint"))
-    detected = trip_ops.detect_trip_columns(tables.read_trip_files(spark, data_dir))
+    detected = ingest.ingest_trips(spark, data_dir).detected  # stops at files that can't be read
     order = trip_stream.delivery_order(tables.read_trip_files(spark, data_dir))
-    half = len(order) // 2
-    trip_stream.land_trip_files(spark, data_dir, os.path.join(landing, "first"), order[:half])
+    half = order.count() // 2
+    trip_stream.land_trip_files(spark, data_dir, os.path.join(landing, "first"), order.filter(F.col("delivery") < half))
     trip_stream.run_until_caught_up(spark, landing, detected, output, checkpoint)
-    trip_stream.land_trip_files(spark, data_dir, os.path.join(landing, "second"), order[half:])
+    trip_stream.land_trip_files(spark, data_dir, os.path.join(landing, "second"), order.filter(F.col("delivery") >= half))
     trip_stream.run_until_caught_up(spark, landing, detected, output, checkpoint)
     return trip_stream.current_counts(spark, output)
 
@@ -188,18 +196,17 @@ def _summary_tables(master: DataFrame) -> dict[str, DataFrame]:
 
 
 def _model_tables(master: DataFrame) -> dict[str, DataFrame]:
+    """Every table about the models; each forest is fitted once."""
     split_rows = modeling.with_split(master)
     modeling.require_both_sides(split_rows)
-    final = modeling.fit_rows(split_rows, with_folds=False)
-    systems = master.select("system_code").distinct().count()
-    cores = master.sparkSession.sparkContext.defaultParallelism
-    predictions = modeling.test_predictions(final, spread_chunks=modeling.spread_chunks_for(systems, 1, cores))
-    cv_args = {"spread_chunks": modeling.spread_chunks_for(systems, 1 + modeling.FOLDS, cores)}
+    rows = modeling.fit_rows(split_rows, with_folds=True)
+    forests = materialize(modeling.fit_forests(rows), "forests")
+    predictions = materialize(modeling.test_predictions(rows, forests), "test-predictions")
     return {
         "test_predictions": predictions,
         "model_residuals": modeling.with_residuals(predictions),
-        "model_metrics": modeling.model_metrics(modeling.fit_rows(split_rows, with_folds=True), **cv_args),
-        "random_forest_feature_importance": modeling.feature_importance(final),
+        "model_metrics": modeling.model_metrics(rows, forests),
+        "feature_importance": modeling.feature_importance(forests),
     }
 
 
@@ -232,18 +239,10 @@ def write_json_reports(spark: SparkSession, data_dir: str, output_dir: str | Non
     """File audit, quality report and model metrics as nested JSON documents."""
     out = _out(spark, output_dir, "json")
     master = run_ingest(spark, data_dir, os.path.join(out, "_ingest"))
-    split_rows = modeling.with_split(master)
-    modeling.require_both_sides(split_rows)
     reports = {
-        "column_detection_log": spark.read.json(os.path.join(out, "_ingest", "trip_file_audit")),
+        "trip_file_audit": spark.read.json(os.path.join(out, "_ingest", "trip_file_audit")),
         "data_quality_report": quality.data_quality_report(master, YEAR),
-        "model_metrics": modeling.model_metrics(
-            modeling.fit_rows(split_rows, with_folds=True),
-            spread_chunks=modeling.spread_chunks_for(
-                master.select("system_code").distinct().count(), 1 + modeling.FOLDS,
-                spark.sparkContext.defaultParallelism,
-            ),
-        ),
+        "model_metrics": _model_tables(master)["model_metrics"],
     }
     written = []
     for name, df in reports.items():
