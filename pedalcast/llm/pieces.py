@@ -23,6 +23,7 @@ space mark in a text is a space.  Repeated rows are encoded one by one.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -122,29 +123,34 @@ def cut_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return edges.select("word", cuts.alias("cuts"))
 
 
-def encode(documents: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 40_000_000) -> DataFrame:
+def encode(documents: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 20_000_000) -> DataFrame:
     """(doc_id, pieces: array of ids) for each row of ``documents`` (doc_id, text)."""
     total = documents.agg(F.sum(F.length("text"))).first()[0] or 0
-    chunks = max(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")) if total > chunk_chars else 1, -(-total // chunk_chars))
+    chunks = max(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // chunk_chars))
     dealt = documents.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", F.substring("text", 1, 64)), F.lit(chunks)).alias("chunk")).repartition(chunks, "chunk")
-    marked = F.concat(F.lit(MARK), F.replace("text", F.lit(" "), F.lit(MARK)))
-    words = (
-        dealt.select("chunk", "doc_id", F.explode_outer(F.array_distinct(F.regexp_extract_all(marked, F.lit(_WORD), F.lit(0)))).alias("word"))
-        .groupBy("chunk", "word").agg(F.count("doc_id").alias("documents"))  # counting doc_id lets Spark reuse the shuffle of the documents
-        .where("documents > 0 and length(word) > 1")
-        .select(F.col("chunk").alias("word_chunk"), "word").repartition("word")
-    )
-    cuts = words.join(cut_words(words.select("word").distinct(), vocabulary), "word")
     split = re.compile(_WORD)
     key = documents.schema["doc_id"].dataType.simpleString()
 
+    def split_text(text: str | None) -> list[str]:
+        return split.findall(MARK + text.replace(" ", MARK)) if text else []
+
+    def list_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for chunk, texts in batch.groupby("chunk")["text"]:
+                found = set().union(*map(split_text, texts))
+                yield pd.DataFrame({"word_chunk": chunk, "word": [w for w in found if len(w) > 1]})
+
+    words = dealt.mapInPandas(list_words, "word_chunk long, word string").repartition("word").distinct()
+    every = words.groupBy("word").agg(F.count("word_chunk").alias("chunks")).where("chunks > 0")  # the same columns, so Spark reuses the shuffle
+    cuts = words.join(cut_words(every.select("word"), vocabulary), "word")
+
     def look_up(texts: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         coded = dict(zip(known["word"], known["cuts"], strict=True))
         ready: dict[str, list[int]] = {}
 
         def pieces(text: str | None) -> np.ndarray:
             out: list[int] = []
-            for word in split.findall(MARK + text.replace(" ", MARK)) if text else ():
+            for word in split_text(text):
                 own = ready.get(word)
                 if own is None:
                     own = ready[word] = vocabulary.ids(word, coded.get(word))
