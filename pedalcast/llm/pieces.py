@@ -123,7 +123,7 @@ def cut_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return edges.select("word", cuts.alias("cuts"))
 
 
-def encode(documents: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 20_000_000) -> DataFrame:
+def encode(documents: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 10_000_000) -> DataFrame:
     """(doc_id, pieces: array of ids) for each row of ``documents`` (doc_id, text)."""
     total = documents.agg(F.sum(F.length("text"))).first()[0] or 0
     chunks = max(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // chunk_chars))
@@ -137,7 +137,9 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 20_0
     def list_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for chunk, texts in batch.groupby("chunk")["text"]:
-                found = set().union(*map(split_text, texts))
+                found: set[str] = set()
+                for text in texts:
+                    found.update(split_text(text))
                 yield pd.DataFrame({"word_chunk": chunk, "word": [w for w in found if len(w) > 1]})
 
     words = dealt.mapInPandas(list_words, "word_chunk long, word string").repartition("word").distinct()
