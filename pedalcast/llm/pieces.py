@@ -10,8 +10,9 @@ the word is cut:
 * ``bpe`` vocabularies: edges in order of rank, each taken when it joins exactly two pieces.
   A best sum of scores isn't what such a vocabulary's encoder returns.
 
-Documents are dealt into chunks of a bounded size, and each chunk gets the words that it holds
-to look them up.  Documents move once, and a word is cut once, however often it occurs.
+Documents are dealt into chunks of a bounded size, and a word is cut once for each chunk that
+holds it.  Only the documents are shuffled, and only once: most distinct words are rare, so
+sending each one's cuts to its chunks would move more than the texts themselves.
 
 Texts are taken as they are (vocabularies with a normaliser need normalised texts), with a
 space mark in front.  Characters without a piece become byte pieces.
@@ -23,7 +24,6 @@ space mark in a text is a space.  Repeated rows are encoded one by one.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -103,24 +103,24 @@ def _viterbi(edges: Column, length: Column, unknown_score: float) -> Column:
 
 
 def cut_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """(word, cuts) for distinct ``words`` (word); words without any edge are left out."""
+    """``words`` (word, and what else tells its distinct rows apart) with their cuts; words without any edge are left out."""
     longest = max(map(len, vocabulary.pieces), default=1)
     shortest = 2 if vocabulary.kind == "bpe" else 1
     word, length = F.col("word"), F.length("word")
     table = vocabulary.table(words.sparkSession).select(F.xxhash64("piece").alias("key"), "score")
     edges = (
         words.where(length >= shortest)
-        .select("word", F.explode(F.sequence(F.lit(1), length - shortest + 1)).alias("start"))
+        .select(*words.columns, F.explode(F.sequence(F.lit(1), length - shortest + 1)).alias("start"))
         .select("*", F.explode(F.sequence(F.lit(shortest), F.least(F.lit(longest), length - F.col("start") + 1))).alias("size"))
         .withColumn("key", F.xxhash64(F.substring(word, F.col("start"), F.col("size"))))
         .join(F.broadcast(table), "key")  # as long as the vocabulary
-        .groupBy("word").agg(F.collect_list(F.struct("score", "start", "size")).alias("edges"))
+        .groupBy(*words.columns).agg(F.collect_list(F.struct("score", "start", "size")).alias("edges"))
     )
     if vocabulary.kind == "bpe":
         cuts = _merged(F.col("edges"), length)
     else:
         cuts = _viterbi(F.col("edges"), length, min((s for _, s in vocabulary.pieces.values()), default=0.0) - 10)
-    return edges.select("word", cuts.alias("cuts"))
+    return edges.select(*words.columns, cuts.alias("cuts"))
 
 
 def encode(documents: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 10_000_000) -> DataFrame:
@@ -134,17 +134,14 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 10_0
     def split_text(text: str | None) -> list[str]:
         return split.findall(MARK + text.replace(" ", MARK)) if text else []
 
-    def list_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for chunk, texts in batch.groupby("chunk")["text"]:
-                found: set[str] = set()
-                for text in texts:
-                    found.update(split_text(text))
-                yield pd.DataFrame({"word_chunk": chunk, "word": [w for w in found if len(w) > 1]})
-
-    words = dealt.mapInPandas(list_words, "word_chunk long, word string").repartition("word").distinct()
-    every = words.groupBy("word").agg(F.count("word_chunk").alias("chunks")).where("chunks > 0")  # the same columns, so Spark reuses the shuffle
-    cuts = words.join(cut_words(every.select("word"), vocabulary), "word")
+    marked = F.concat(F.lit(MARK), F.replace("text", F.lit(" "), F.lit(MARK)))
+    words = (
+        dealt.select("chunk", "doc_id", F.explode_outer(F.array_distinct(F.regexp_extract_all(marked, F.lit(_WORD), F.lit(0)))).alias("word"))
+        .groupBy(F.col("chunk").alias("word_chunk"), "word").agg(F.count("doc_id").alias("documents"))
+        .where("documents >= 0 and length(word) > 1")  # reading doc_id lets Spark reuse the documents' shuffle
+        .select("word_chunk", "word")
+    )
+    cuts = cut_words(words, vocabulary)
 
     def look_up(texts: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         coded = dict(zip(known["word"], known["cuts"], strict=True))
