@@ -84,6 +84,27 @@ def test_licences_match_whole_units_only(spark):
     }
 
 
+def test_entire_licences_and_file_headers_are_found(spark):
+    texts = licences.entire_texts()
+    header = texts["Apache-2.0"][texts["Apache-2.0"].index("   Licensed under the Apache") :]
+    commented = "\n".join(f"# {line.strip()}" for line in header.splitlines())
+    assert {"MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"} <= set(texts)
+    rows = []
+    for k, (licence, text) in enumerate(texts.items()):
+        # The files around the licences are made up for the test.
+        rows += [(10 * k, text), (10 * k + 1, f"A made-up file.\n{' '.join(text.split())}\nIts end.")]
+    rows += [
+        (1000, f"# Copyright 2020 A. Person\n#\n{commented}\nimport os"),
+        (1001, f"The MIT License (MIT)\n\nCopyright (c) 2020 A. Person\n\n{texts['MIT']}"),
+        (1002, texts["BSD-3-Clause"].replace("the copyright holder nor", "Made-Up Company, Inc. nor")),
+        (1003, texts["MIT"].replace("free of charge", "for a fee")),
+    ]
+    found = {(r.doc_id, r.licence): r.whole_text for r in licences.find_licences(_docs(spark, rows)).collect()}
+    expected = {(10 * k + part, licence): part == 0 for k, licence in enumerate(texts) for part in (0, 1)}
+    expected[10 * list(texts).index("MPL-1.1"), "LicenseRef-all-rights-reserved"] = False  # a line of its own there
+    assert found == expected | {(1000, "Apache-2.0"): False, (1001, "MIT"): True, (1002, "BSD-3-Clause"): True}
+
+
 @pytest.fixture(scope="module")
 def model_file():
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
