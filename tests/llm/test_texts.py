@@ -45,6 +45,17 @@ def test_toxicity_finds_words_that_mark_it(spark):
     assert all((found[k] >= 0.5) == (k % 4 == 0) for k in range(300, 400))
 
 
+def test_toxicity_learns_rare_words_across_shards(spark):
+    # Made-up texts; each of 20 words marks 12 toxic ones, too few for any one shard to learn it.
+    marks = [f"blarg{chr(97 + k) * 3}" for k in range(20)]
+    rows = [(k, "some plain words here" + f" {marks[k // 4 % 20]}" * (k % 4 == 0)) for k in range(960)]
+    documents, labels = _docs(spark, rows), spark.createDataFrame([(k, int(k % 4 == 0)) for k, _ in rows], "doc_id long, label int")
+    unseen = _docs(spark, [(k, f"some plain words here {m}") for k, m in enumerate(marks)])
+    for shard_rows in (960, 120):
+        settings = toxicity.Settings(shard_rows=shard_rows)
+        assert toxicity.score(unseen, toxicity.learn(documents, labels, settings)).where("score >= 0.5").count() == 20
+
+
 def test_scores_without_labels_are_neutral(spark):
     documents, none = _docs(spark, ODD), spark.createDataFrame([], "doc_id long, label int")
     features = quality.with_features(documents)
