@@ -3,8 +3,9 @@
 Vectors of one label are dealt into shards of a bounded size, and each shard gets a graph.
 Every vector queries every shard of its label once for each pair of shards.  A query walks
 down the layers to its nearest neighbours and from there on to all nodes above the threshold.
-In each pair of shards some queries are audited by an exact search; while they show that links
-are missed, the beam is doubled and all queries run again, up to an exact comparison.
+In each pair of shards some queries are audited first: an exact search gives the nearest
+neighbour of each, which exists whether or not it is a link, and all its links.  While the
+walks miss too many of them, the beam is doubled; past the widest beam everything is compared.
 
 Every link is a cosine in double precision, so none lies below the threshold.  Links stay
 inside the task that finds them: it returns, for each vector, how many it has and the smallest
@@ -30,6 +31,7 @@ from pedalcast.plans.storage import materialize
 
 _SHARD_ROWS = 8192
 _AUDITED = 128
+_WIDEST = 512  # a wider walk takes longer than comparing a query with a whole shard
 
 
 class SmallWorldGraph:
@@ -107,12 +109,16 @@ class SmallWorldGraph:
         order = np.argsort(-(self.vectors[every] @ self.vectors[node]), kind="stable")
         row[:] = self._spread(node, every[order].tolist(), self.width)
 
-    def within(self, query: np.ndarray, threshold: float, beam: int) -> np.ndarray:
-        """Nodes with a cosine of ``threshold`` or more that the graph leads to."""
+    def walk(self, query: np.ndarray, beam: int) -> np.ndarray:
+        """The ``beam`` nearest nodes that the graph leads to from its top layer, nearest first."""
         start = [self.entry]
         for layer in range(len(self.links) - 1, 0, -1):
             start = self.near(query, start, 1, layer)
-        found = np.array(self.near(query, start, beam, 0))
+        return np.array(self.near(query, start, beam, 0))
+
+    def within(self, query: np.ndarray, threshold: float, beam: int) -> np.ndarray:
+        """Nodes with a cosine of ``threshold`` or more that the graph leads to."""
+        found = self.walk(query, beam)
         seen = np.zeros(len(self.vectors), bool)
         seen[found] = True
         found = fresh = found[self.vectors[found] @ query >= threshold]
@@ -125,19 +131,31 @@ class SmallWorldGraph:
         return found
 
 
+def _audit(graph: SmallWorldGraph, queries: np.ndarray, threshold: float, beam: int, recall: float, same: bool) -> bool:
+    """Whether walks find ``recall`` of some queries' nearest neighbours, and of their links, themselves left out."""
+    audited = np.unique(np.linspace(0, len(queries) - 1, min(_AUDITED, len(queries))).astype(int))
+    cosines = queries[audited] @ graph.vectors.T
+    if same:
+        cosines[np.arange(len(audited)), audited] = -np.inf
+    nearest, links = cosines.max(1), cosines >= threshold
+    near = met = 0
+    for k, query in enumerate(queries[audited]):
+        near += cosines[k, graph.walk(query, beam)].max() >= nearest[k] - 1e-12
+        met += links[k, graph.within(query, threshold, beam)].sum()
+    return near >= recall * len(audited) and met >= recall * links.sum()
+
+
 def linked(graph: SmallWorldGraph, queries: np.ndarray, threshold: float, beam: int, recall: float, same: bool) -> np.ndarray:
     """Matrix (query, node) of links; ``same``: the queries are the graph's own nodes."""
-    audited = np.unique(np.linspace(0, len(queries) - 1, min(_AUDITED, len(queries))).astype(int))
-    truth = queries[audited] @ graph.vectors.T >= threshold
-    while beam < len(graph.vectors):
+    widest = min(_WIDEST, len(graph.vectors) - 1)
+    while beam <= widest and not _audit(graph, queries, threshold, beam, recall, same):
+        beam *= 2
+    if beam <= widest:
         links = np.zeros((len(queries), len(graph.vectors)), bool)
         for k, query in enumerate(queries):
             links[k, graph.within(query, threshold, beam)] = True
         if same:
             links |= links.T.copy()
-        if (links[audited] & truth).sum() >= recall * truth.sum():
-            break
-        beam *= 2
     else:
         links = np.concatenate([queries[k : k + 512] @ graph.vectors.T >= threshold for k in range(0, len(queries), 512)])
     if same:

@@ -119,6 +119,23 @@ def test_similar_vectors_match_brute_force(spark):
     assert [found[k].n_links for k in (900, 901, 902, 903, 904, 906)] == [0] * 6 and found[905].component_id == 0
 
 
+@pytest.mark.parametrize("same", [True, False])
+def test_sparse_links_are_found_when_walks_miss_them(same):
+    draw = np.random.RandomState(2)
+    vectors = draw.normal(size=(600, 16))
+    vectors[301] = vectors[2] + 0.01 * draw.normal(size=16)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    graph = similar_vectors.SmallWorldGraph(vectors)
+    # A graph without ties, so that every walk ends where it begins.
+    graph.links, graph.around = [np.full_like(x, -1) for x in graph.links], [np.empty(0, int)] * 600
+    queries = vectors if same else vectors[1:301] + 1e-9
+    found = similar_vectors.linked(graph, queries, 0.98, 24, 0.99, same)
+    expected = queries @ vectors.T >= 0.98
+    if same:
+        np.fill_diagonal(expected, False)
+    assert expected[2 if same else 1, 301] and (found == expected).all()
+
+
 @pytest.mark.parametrize("run", [lines.drop_shared_lines, copies.find_copies, similar_texts.join_similar])
 def test_empty_tables_give_empty_results(spark, run):
     assert run(_docs(spark, [])).count() == 0
