@@ -18,7 +18,10 @@ from pedalcast.plans.storage import materialize
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents whose language can't be told: those without a letter."""
-    judged = language.identify(docs, language.learn_profiles(docs), keep=tuple(docs.columns))
+    profiles = materialize(language.learn_profiles(docs), "language-profiles")
+    if profiles.isEmpty():
+        return docs.where(F.col("text").rlike("\\p{L}"))
+    judged = language.identify(docs, profiles, keep=tuple(docs.columns))
     return judged.where(F.col("lang_pred") != language.UNDETERMINED).select(*docs.columns)
 
 
@@ -30,9 +33,12 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document, that with the smallest doc_id, of each class of similar texts."""
+    """Keep one document, that with the smallest doc_id, of each class of similar texts.
+
+    Documents without a doc_id belong to no class and stay.
+    """
     first = similar_texts.join_similar(docs).where("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(first.hint("merge"), "doc_id", "left_semi")
+    return docs.join(first.hint("merge"), "doc_id", "left_semi").select(*docs.columns).unionByName(docs.where("doc_id is null"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

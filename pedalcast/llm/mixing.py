@@ -104,5 +104,5 @@ def draw(documents: DataFrame, seed: int = 17) -> DataFrame:
     words = F.split("text", "(?<=[\\x20\\x09-\\x0D])(?=[^\\x20\\x09-\\x0D])", -1)
     blank_start = F.col("text").rlike("^[\\x20\\x09-\\x0D]").cast("int")
     text = F.when(F.col("_words") < F.col("_size"), F.array_join(F.slice(words, F.lit(1), (F.col("_words") + blank_start).cast("int")), "")).otherwise(F.col("text"))
-    drawn = keyed.join(shares.hint("merge"), (F.col("doc_id") == F.col("_id")) & (F.col("_tie") == F.col("_share")))
+    drawn = keyed.join(shares.hint("merge"), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_tie") == F.col("_share")))
     return drawn.select(*(text.alias(c) if c == "text" else F.col(c) for c in documents.columns))

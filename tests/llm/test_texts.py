@@ -8,6 +8,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from pedalcast.llm import language, licences, mixing, pieces, quality, queries, toxicity
 
 ODD = [(1, None), (2, ""), (3, "12 34 !?"), (4, "x" * 200_000), (4, "x" * 200_000)]
@@ -82,6 +83,15 @@ def test_drawn_corpus_repeats_and_cuts_texts(spark):
     assert [len(r.text.split()) for r in drawn if r.doc_id == 2] == [34]
 
 
+def test_documents_without_id_or_language_stay(spark):
+    rows = [(None, "a", "one two three", None), (1, "a", "four five six", None), (2, "a", "12 34", None)]
+    documents = spark.createDataFrame(rows, "doc_id long, source string, text string, lang string")
+    with_letters = corpus_pipeline.identify_language(spark, documents, "")
+    distinct = corpus_pipeline.drop_near_duplicates(spark, with_letters, "")
+    for found in (with_letters, distinct, mixing.draw(distinct)):
+        assert {(r.doc_id, r.text) for r in found.collect()} == {(None, "one two three"), (1, "four five six")}
+
+
 def test_licences_match_whole_units_only(spark):
     rows = [
         (1, "Some text.\nReleased under the  MIT Licence."), (2, "released under the mit license"), (3, "It was released under the MIT License."),
