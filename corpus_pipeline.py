@@ -35,10 +35,12 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document, that with the smallest doc_id, of each class of similar texts.
 
-    Documents without a doc_id belong to no class and stay.
+    Documents without a doc_id belong to no class and stay.  Of rows with the same doc_id and
+    text, or the same text and no doc_id, one stays.
     """
     first = similar_texts.join_similar(docs).where("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(first.hint("merge"), "doc_id", "left_semi").select(*docs.columns).unionByName(docs.where("doc_id is null"))
+    kept = docs.join(first.hint("merge"), "doc_id", "left_semi").select(*docs.columns)
+    return kept.dropDuplicates(["doc_id", "text"]).unionByName(docs.where("doc_id is null").dropDuplicates(["text"]))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

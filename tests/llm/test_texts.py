@@ -92,6 +92,12 @@ def test_documents_without_id_or_language_stay(spark):
         assert {(r.doc_id, r.text) for r in found.collect()} == {(None, "one two three"), (1, "four five six")}
 
 
+def test_repeated_rows_are_reduced_to_one(spark):
+    rows = [(1, "a", "one two three")] * 5 + [(None, "a", "four five six")] * 5
+    distinct = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, source string, text string"), "")
+    assert sorted(r.text for r in distinct.collect()) == ["four five six", "one two three"]
+
+
 def test_licences_match_whole_units_only(spark):
     rows = [
         (1, "Some text.\nReleased under the  MIT Licence."), (2, "released under the mit license"), (3, "It was released under the MIT License."),
