@@ -1,8 +1,8 @@
 """The corpus operators applied to a folder of corpus tables.
 
 Every function takes (spark, folder) and reads whole tables: ``documents`` (doc_id, text,
-lang, source, ...), ``labels`` (doc_id, quality, toxic) and ``embeddings`` (vec_id,
-embedding, label).
+lang, source, ...), ``labels`` (doc_id, quality, toxic), ``embeddings`` (vec_id,
+embedding, label) and ``benchmark`` (item_id, text).
 """
 
 from __future__ import annotations
@@ -12,7 +12,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalcast.llm import copies, language, licences, lines, mixing, pieces, quality, similar_texts, similar_vectors, toxicity
+from pedalcast.llm import (
+    copies,
+    language,
+    licences,
+    lines,
+    mixing,
+    nearest,
+    pieces,
+    quality,
+    resampling,
+    similar_texts,
+    similar_vectors,
+    toxicity,
+    whitening,
+)
 from pedalcast.plans.storage import materialize
 
 
@@ -91,3 +105,25 @@ def document_pieces(spark: SparkSession, folder: str, model_file: str | None = N
     """
     vocabulary = pieces.Vocabulary.load(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "bpe")
     return pieces.encode(_table(spark, folder, "documents"), vocabulary)
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """How much every document resembles the benchmark's texts, and the rank of the quarter drawn to resemble them."""
+    return resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's value on each of the eight leading principal components, scaled to variance one."""
+    rows = whitening.on_grid(_table(spark, folder, "embeddings"))
+    found = whitening.fit(rows)
+    explained = F.array(*map(F.lit, found.explained.tolist())).cast("array<double>")
+    return whitening.apply(rows, found).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(found.count).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("at")).alias("explained"), F.lit(found.identity_error).alias("identity_error"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one, by Euclidean distance."""
+    vectors = _table(spark, folder, "embeddings")
+    return nearest.find_nearest(vectors, vectors.where("vec_id % 100 = 0"))
