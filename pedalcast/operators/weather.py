@@ -21,8 +21,8 @@ WEATHER_SOURCE = "noaa_lcd"
 OBSERVED, INTERPOLATED, CARRIED, FALLBACK = 0, 1, 2, 3
 
 
-def clean_weather_observations(reports: DataFrame) -> DataFrame:
-    """One cleaned routine observation per (station, hour), metric units.
+def first_reports(reports: DataFrame) -> DataFrame:
+    """(station, hour, report_ts, temp, rhum, wspd): the routine report that stands for each hour, metric units.
 
     Keeps reports whose trimmed type is exactly ``FM-15`` and whose time is a real
     date-time; the earliest report of the hour wins, kept whole even when its measures
@@ -42,7 +42,12 @@ def clean_weather_observations(reports: DataFrame) -> DataFrame:
         .groupBy("station", "hour")
         .agg(F.min(F.struct("report_ts", *MEASURES)).alias("r"))
     )
-    return first.select("station", "hour", *[F.col(f"r.{m}").alias(m) for m in MEASURES])
+    return first.select("station", "hour", "r.report_ts", *[F.col(f"r.{m}").alias(m) for m in MEASURES])
+
+
+def clean_weather_observations(reports: DataFrame) -> DataFrame:
+    """One cleaned routine observation per (station, hour), without the time of its report."""
+    return first_reports(reports).drop("report_ts")
 
 
 def stations_of(systems: DataFrame) -> DataFrame:

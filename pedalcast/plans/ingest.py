@@ -102,3 +102,8 @@ def master_table(
     systems = tables.read_systems(spark, data_dir)
     weather = weather_ops.hourly_weather(systems, weather_observations(spark, data_dir), year)
     return master_ops.build_master(spark, systems, trips.hourly_counts, weather, year, run_generated_at)
+
+
+def read_stored_master(spark: SparkSession, path: str) -> DataFrame:
+    """A master table that an earlier run stored, with its declared schema."""
+    return spark.read.schema(", ".join(f"{c} {t}" for c, t in master_ops.MASTER_SCHEMA)).parquet(path)

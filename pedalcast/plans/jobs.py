@@ -7,18 +7,19 @@ session's checkpoint folder.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from ..operators import incremental as inc
 from ..operators import master as master_ops
 from ..operators import modeling, quality, summaries
 from ..operators import trips as trip_ops
 from ..operators import weather as weather_ops
 from ..sources import sinks, tables
 from ..streaming import trip_stream
-from . import datasets, ingest
+from . import datasets, ingest, upkeep
 from .storage import materialize, scratch_path
 
 YEAR = ingest.DEFAULT_YEAR
@@ -77,86 +78,37 @@ def load_master_to_database(spark: SparkSession, data_dir: str, url: str | None,
     sinks.write_jdbc(published, url, table, mode)
 
 
-def _delivery_batches(spark: SparkSession, data_dir: str, batches: int) -> list[DataFrame]:
-    """The trip files (source_file) in equal batches, in the order of their delivery."""
-    order = materialize(trip_stream.delivery_order(tables.read_trip_files(spark, data_dir)), "deliveries")
-    size = max(1, -(-order.count() // batches))
-    return [order.filter(F.floor(F.col("delivery") / size) == k).select("source_file") for k in range(batches)]
-
+def _delivered_batches(spark: SparkSession, data_dir: str, batches: int) -> list[tuple[DataFrame, DataFrame]]:
+    """(files, lines) of the trip files in equal batches, in the order of their delivery.
 
-def apply_trip_batch(spark: SparkSession, data_dir: str, store: str, files: DataFrame) -> DataFrame:
-    """Merge the counts of the offered files not yet applied into the stored count table."""
-    version = inc.latest_version(spark, store)
-    stored, applied = inc.read_version(spark, store, version) if version is not None else (None, None)
-    offered = tables.read_trip_files(spark, data_dir).join(files, "source_file", "left_semi")
-    new = inc.pending_files(offered, applied).select("source_file")
-    if new.limit(1).count() == 0:
-        return stored
-    merged = inc.merge_counts(stored, ingest.checked_counts(spark, data_dir, new))
-    log = new if applied is None else applied.unionByName(new)
-    target = 0 if version is None else version + 1
-    inc.commit(merged, log, store, target)
-    return inc.read_version(spark, store, target)[0]
+    One pass over the trip lines sorts them by delivery, so that each batch reads only its own.
+    """
+    files = tables.read_trip_files(spark, data_dir)
+    order = materialize(files.join(trip_stream.delivery_order(files), "source_file"), "deliveries")
+    landed = scratch_path(spark, "delivered-lines")
+    trip_stream.land_trip_files(spark, data_dir, landed, order.select("source_file", "delivery"))
+    lines = spark.read.schema(f"{tables.TRIP_RECORDS_SCHEMA}, delivery int").parquet(landed)
+    size = max(1, -(-order.count() // batches))
+    spans = [F.col("delivery").between(k * size, (k + 1) * size - 1) for k in range(batches)]
+    return [(order.where(span).drop("delivery"), lines.where(span).drop("delivery")) for span in spans]
 
 
 def incremental_trip_counts(spark: SparkSession, data_dir: str, store: str | None = None, batches: int = 3) -> DataFrame:
     """Apply every delivered file in delivery-ordered batches; re-offering the first batch is a no-op."""
     store = _out(spark, store, "trip-count-store")
-    groups = _delivery_batches(spark, data_dir, batches)
-    result = None
-    for files in groups + groups[:1]:
-        result = apply_trip_batch(spark, data_dir, store, files)
+    groups = _delivered_batches(spark, data_dir, batches)
+    for files, lines in groups + groups[:1]:
+        result = upkeep.apply_deliveries(spark, store, files, lines)
     return result.select("system_code", "hour", "casual_count", "registered_count")
 
 
-def upsert_master_batch(spark: SparkSession, data_dir: str, store: str, files: DataFrame, year: int = YEAR) -> DataFrame:
-    """First run: the full master from the offered files.  Later runs: rows whose counts
-    changed get the new counts and this run's time; all other rows stay as they were."""
-    run_at = master_ops.run_timestamp()
-    version = inc.latest_version(spark, store)
-    stored, applied = inc.read_version(spark, store, version) if version is not None else (None, None)
-    offered = tables.read_trip_files(spark, data_dir).join(files, "source_file", "left_semi")
-    new = inc.pending_files(offered, applied).select("source_file")
-    if new.limit(1).count() == 0:
-        return stored
-    counts = ingest.checked_counts(spark, data_dir, new)
-    if stored is None:
-        systems = tables.read_systems(spark, data_dir)
-        weather = weather_ops.hourly_weather(systems, ingest.weather_observations(spark, data_dir), year)
-        data = master_ops.build_master(spark, systems, counts, weather, year, run_at)
-        log = new
-    else:
-        # An hour that had no trips changes its flag even when the new ones are all of other riders.
-        flags = stored.select("system_code", "hour", "is_imputed_rides")
-        delta = counts.join(flags, ["system_code", "hour"]).filter(
-            "casual_count + registered_count > 0 or is_imputed_rides = 1"
-        ).select("system_code", "hour", F.col("casual_count").alias("_dc"), F.col("registered_count").alias("_dr"))
-        changed = stored.join(delta, ["system_code", "hour"])
-        casual = F.col("casual_count") + F.col("_dc")
-        registered = F.col("registered_count") + F.col("_dr")
-        updated = changed.withColumns(
-            {
-                "casual_count": casual.cast("long"),
-                "registered_count": registered.cast("long"),
-                "total_rentals": (casual + registered).cast("long"),
-                "is_imputed_rides": F.lit(0).cast("tinyint"),
-                "run_generated_at": F.lit(run_at),
-            }
-        ).select(*master_ops.MASTER_COLUMNS)
-        kept = stored.join(delta.select("system_code", "hour"), ["system_code", "hour"], "left_anti")
-        data = kept.unionByName(updated)
-        log = applied.unionByName(new)
-    target = 0 if version is None else version + 1
-    inc.commit(data, log, store, target)
-    return inc.read_version(spark, store, target)[0]
-
-
 def master_incremental_upsert(spark: SparkSession, data_dir: str, store: str | None = None, batches: int = 2) -> DataFrame:
+    """Store the master from the first trip files and all weather reports, then apply the other files as they were delivered."""
     store = _out(spark, store, "master-store")
-    groups = _delivery_batches(spark, data_dir, batches)
-    result = None
-    for files in groups + groups[-1:]:
-        result = upsert_master_batch(spark, data_dir, store, files)
+    systems, reports = tables.read_systems(spark, data_dir), tables.read_weather_reports(spark, data_dir)
+    groups = _delivered_batches(spark, data_dir, batches)
+    for k, (files, lines) in enumerate(groups + groups[-1:]):
+        result = upkeep.update_master(spark, store, systems, files, lines, None if k else reports)
     return result.select(*master_ops.MASTER_COLUMNS)
 
 
@@ -176,23 +128,53 @@ def streaming_hourly_trip_counts(spark: SparkSession, data_dir: str, work_dir: s
 
 # Exports ----------------------------------------------------------------------------------
 
+# Each summary and its key columns beside system_code.
 SUMMARY_TABLES = {
-    "missing_summary": quality.missing_summary,
-    "numeric_summary": summaries.numeric_summary,
-    "demand_by_hour": summaries.demand_by_hour,
-    "demand_by_day_of_week": summaries.demand_by_day_of_week,
-    "weekday_vs_weekend_hourly": summaries.weekday_vs_weekend_hourly,
-    "seasonal_user_mix": summaries.seasonal_user_mix,
-    "correlation_matrix": summaries.correlation_matrix,
-    "casual_vs_registered_hourly": summaries.casual_vs_registered_hourly,
-    "casual_vs_registered_by_day": summaries.casual_vs_registered_by_day,
-    "weather_impact_by_user_type": summaries.weather_impact_by_user_type,
-    "temperature_band_by_time_of_day": summaries.temperature_band_by_time_of_day,
+    "missing_summary": (quality.missing_summary, ["column_name"]),
+    "numeric_summary": (summaries.numeric_summary, ["column_name"]),
+    "demand_by_hour": (summaries.demand_by_hour, ["hour_of_day"]),
+    "demand_by_day_of_week": (summaries.demand_by_day_of_week, ["day_of_week"]),
+    "weekday_vs_weekend_hourly": (summaries.weekday_vs_weekend_hourly, ["is_weekend", "hour_of_day"]),
+    "seasonal_user_mix": (summaries.seasonal_user_mix, ["season"]),
+    "correlation_matrix": (summaries.correlation_matrix, ["variable"]),
+    "casual_vs_registered_hourly": (summaries.casual_vs_registered_hourly, ["hour_of_day"]),
+    "casual_vs_registered_by_day": (summaries.casual_vs_registered_by_day, ["day_of_week"]),
+    "weather_impact_by_user_type": (summaries.weather_impact_by_user_type, ["variable"]),
+    "temperature_band_by_time_of_day": (summaries.temperature_band_by_time_of_day, ["temp_band", "time_of_day"]),
 }
 
 
 def _summary_tables(master: DataFrame) -> dict[str, DataFrame]:
-    return {name: fn(master) for name, fn in SUMMARY_TABLES.items()}
+    return {name: summarize(master) for name, (summarize, _) in SUMMARY_TABLES.items()}
+
+
+def write_summaries(spark: SparkSession, master_path: str, output_dir: str) -> dict[str, DataFrame]:
+    """Write every summary of a stored master as a table of its own; nothing but the master is read."""
+    written = {}
+    for name, summary in _summary_tables(ingest.read_stored_master(spark, master_path)).items():
+        path = os.path.join(output_dir, name)
+        summary.write.parquet(path)
+        written[name] = spark.read.schema(summary.schema).parquet(path)
+    return written
+
+
+def _long_form(summary: DataFrame, name: str, key: list[str]) -> DataFrame:
+    """(system_code, summary, group_key, measure, value): a row for each row and numeric column outside the key."""
+    measures = [f.name for f in summary.schema.fields if isinstance(f.dataType, NumericType) and f.name not in key]
+    pairs = F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in measures])
+    group = F.concat_ws("|", *[F.col(c).cast("string") for c in key])
+    return summary.select("system_code", F.lit(name).alias("summary"), group.alias("group_key"), F.inline(pairs))
+
+
+def summaries_from_stored_master(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the master, then write all summaries from it and return them in one long table.
+
+    To summarize a master that is already stored, call :func:`write_summaries` alone.
+    """
+    out = _out(spark, output_dir, "stored-summaries")
+    run_ingest(spark, data_dir, os.path.join(out, "ingest"))
+    written = write_summaries(spark, os.path.join(out, "ingest", "master"), os.path.join(out, "summaries"))
+    return reduce(DataFrame.unionByName, [_long_form(summary, name, SUMMARY_TABLES[name][1]) for name, summary in written.items()])
 
 
 def _model_tables(master: DataFrame) -> dict[str, DataFrame]:
