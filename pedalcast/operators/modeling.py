@@ -15,7 +15,7 @@ import pickle
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.calendar import SEASONS, TIMES_OF_DAY
@@ -44,6 +44,17 @@ class SplitError(ValueError):
     pass
 
 
+class MissingColumnsError(ValueError):
+    """Raised when a master lacks columns that the models need."""
+
+
+def require_columns(master: DataFrame, required: list[str]) -> None:
+    """One error that lists every required column that ``master`` lacks."""
+    missing = [c for c in required if c not in master.columns]
+    if missing:
+        raise MissingColumnsError(f"The master lacks these columns: {', '.join(missing)}")
+
+
 def feature_names(numeric: list[str], categorical: list[str]) -> list[str]:
     return [f"num__{c}" for c in numeric] + [f"cat__{c}_{v}" for c in categorical for v in LEVELS[c]]
 
@@ -56,6 +67,7 @@ def with_split(master: DataFrame, test_size: float = TEST_SIZE) -> DataFrame:
     The first floor(n (1 - test_size)) hours of each system train.  Positions come from
     a window per system (one system-year per partition), never a global row number.
     """
+    require_columns(master, ["system_code", "hour"])
     per_system = Window.partitionBy("system_code")
     ordered = per_system.orderBy("hour")
     n = F.count(F.lit(1)).over(per_system)
@@ -141,10 +153,9 @@ def time_series_folds(split_rows: DataFrame, folds: int = FOLDS) -> DataFrame:
 
 def fit_rows(split_rows: DataFrame, folds: int = FOLDS, with_folds: bool = True) -> DataFrame:
     """Rows of every fit with their role: fit 0 is the final train/test split, fits 1..k the folds."""
-    base = split_rows.select(
-        "system_code", "hour", "position", "split", TARGET,
-        *sorted(set(FOREST_NUMERIC + FOREST_CATEGORICAL + LINEAR_NUMERIC + LINEAR_CATEGORICAL)),
-    )
+    columns = [TARGET, *sorted(set(FOREST_NUMERIC + FOREST_CATEGORICAL + LINEAR_NUMERIC + LINEAR_CATEGORICAL))]
+    require_columns(split_rows, columns)
+    base = split_rows.select("system_code", "hour", "position", "split", *columns)
     final = base.withColumns({"fit": F.lit(0), "role": F.col("split")})
     if not with_folds:
         return final.drop("split")
@@ -306,14 +317,15 @@ def forecast_window(predictions: DataFrame, hours: int = 24 * 14) -> DataFrame:
     return predictions.withColumn("_r", F.row_number().over(order)).filter(F.col("_r") <= hours).drop("_r")
 
 
-def _metrics(pred: DataFrame, keys: list[str]) -> DataFrame:
+def error_metrics() -> list[Column]:
+    """rmse, mae and r2 of ``prediction`` against ``actual``; r2 is null when the actual values are constant."""
     err = F.col("actual") - F.col("prediction")
-    return pred.groupBy(*keys).agg(
+    explained = F.lit(1.0) - F.sum(err * err) / F.var_pop("actual") / F.count(F.lit(1))
+    return [
         F.sqrt(F.avg(err * err)).alias("rmse"),
         F.avg(F.abs(err)).alias("mae"),
-        F.when(F.max("actual") > F.min("actual"), F.lit(1.0) - F.sum(err * err) / F.var_pop("actual") / F.count(F.lit(1)))
-        .alias("r2"),
-    )
+        F.when(F.max("actual") > F.min("actual"), explained).alias("r2"),
+    ]
 
 
 def model_metrics(rows: DataFrame, forests: DataFrame) -> DataFrame:
@@ -321,7 +333,7 @@ def model_metrics(rows: DataFrame, forests: DataFrame) -> DataFrame:
     linear = linear_predictions(rows).withColumn("model", F.lit(MODEL_NAMES["baseline"]))
     forest = forest_predictions(forests).withColumn("model", F.lit(MODEL_NAMES["improved"]))
     # Stored, since both the test metrics and the folds' come from it.
-    per_fit = materialize(_metrics(linear.unionByName(forest), ["system_code", "model", "fit"]), "fit-metrics")
+    per_fit = materialize(linear.unionByName(forest).groupBy("system_code", "model", "fit").agg(*error_metrics()), "fit-metrics")
     test = per_fit.filter(F.col("fit") == 0).drop("fit")
     cv = per_fit.filter(F.col("fit") > 0).groupBy("system_code", "model").agg(
         *[F.avg(m).alias(f"cv_{m}_mean") for m in ["rmse", "mae", "r2"]],

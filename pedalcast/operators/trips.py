@@ -75,6 +75,12 @@ def detect_trip_columns(trip_files: DataFrame) -> DataFrame:
     )
 
 
+def find_columns(trip_files: DataFrame, candidates: dict[str, list[str]]) -> DataFrame:
+    """(source_file, ...): for each name in ``candidates`` the 1-based position of its column in each file, or null."""
+    places = [_best_header(F.col("header_names"), headers)["position"].alias(name) for name, headers in candidates.items()]
+    return trip_files.select("source_file", *places)
+
+
 def require_resolved_columns(detected: DataFrame) -> None:
     """Fail when any file lacks a start or rider column, naming all such files and their headers."""
     bad = detected.filter(F.col("start_position").isNull() | F.col("member_position").isNull())

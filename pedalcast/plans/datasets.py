@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import dashboard, distributions, modeling, quality, reports, summaries
+from ..operators import dashboard, distributions, generalization, modeling, quality, reports, stations, summaries
 from ..operators import master as master_ops
 from ..operators import trips as trip_ops
 from ..operators import weather as weather_ops
@@ -52,6 +52,10 @@ def hourly_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return trip_ops.hourly_trip_counts(lines)
 
 
+def station_hourly_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stations.station_hourly_flows(tables.read_trip_files(spark, data_dir), tables.read_trip_records(spark, data_dir))
+
+
 def hour_spine_of_systems(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     return hour_spine(tables.read_systems(spark, data_dir).select("system_code"), year)
 
@@ -257,6 +261,13 @@ def fit_linear_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return pred.select("system_code", "hour", "actual", pred["prediction"].alias("baseline_prediction"))
 
 
+def unseen_system_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of a linear model of relative demand in systems that it wasn't fit on."""
+    split_rows = modeling.with_split(materialize(master(spark, data_dir), "master"))
+    modeling.require_both_sides(split_rows)
+    return generalization.unseen_system_metrics(split_rows)
+
+
 def fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     pred = modeling.forest_predictions(modeling.fit_forests(_model_rows(spark, data_dir, with_folds=False)))
     return pred.select("system_code", "hour", "actual", pred["prediction"].alias("improved_prediction"))

@@ -64,10 +64,9 @@ def build_hourly_master(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def publish_master_table(spark: SparkSession, data_dir: str, table_name: str = MASTER_TABLE,
                          root: str | None = None) -> DataFrame:
-    """Check key and not-null rules, then publish the master with boolean flags by name."""
+    """Publish the master with boolean flags by name, once its key and required columns have been checked."""
     published = master_ops.with_boolean_flags(datasets.master(spark, data_dir))
-    sinks.check_publishable(published, ["system_code", "hour"], master_ops.NULLABLE_COLUMNS)
-    return sinks.publish_table(spark, published, table_name, _out(spark, root, "published"))
+    return sinks.publish_table(spark, published, table_name, _out(spark, root, "published"), ["system_code", "hour"], master_ops.NULLABLE_COLUMNS)
 
 
 def load_master_to_database(spark: SparkSession, data_dir: str, url: str | None, table: str = MASTER_TABLE,

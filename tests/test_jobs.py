@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pedalcast.operators.master import MASTER_COLUMNS
 from pedalcast.plans import datasets, jobs
 from pedalcast.plans.reference_sql import reference_sql
-from pedalcast.sources.sinks import PublishError, check_publishable
+from pedalcast.sources.sinks import PublishError, check_publishable, publish_table
 
 from .compare import assert_same, duckdb_result
 
@@ -61,7 +61,12 @@ def test_publish_checks_and_keeps_old_table(spark, sf0001, scratch_dir):
     table = jobs.publish_master_table(spark, sf0001, "test_master", root)
     n = table.count()
     assert spark.sql("SELECT count(*) FROM test_master WHERE is_weekend").first()[0] > 0
+    properties = {r.key: r.value for r in spark.sql("SHOW TBLPROPERTIES test_master").collect()}
+    assert properties["key"] == "system_code,hour"
+    assert set(MASTER_COLUMNS) - set(properties["not_null"].split(",")) == {"temp", "rhum", "wspd"}
     bad = table.unionByName(table.limit(1))
+    with pytest.raises(PublishError):
+        publish_table(spark, bad, "test_master", root, ["system_code", "hour"], ["temp", "rhum", "wspd"])
     with pytest.raises(PublishError):
         check_publishable(bad, ["system_code", "hour"], ["temp", "rhum", "wspd"])
     assert spark.table("test_master").count() == n
