@@ -10,6 +10,10 @@ the word is cut:
 * ``bpe`` vocabularies: edges in order of rank, each taken when it joins exactly two pieces.
   A best sum of scores isn't what such a vocabulary's encoder returns.
 
+A word's cuts are the bits of one number, so these are words of up to 61 characters.  Longer ones
+are rare and are cut where they are looked up, by the same rules, in time that grows with their
+length alone.
+
 Documents are dealt into chunks of a bounded size, and each chunk gets the words that it holds
 to look them up.  Documents move once, and a word is cut once, however often it occurs.
 
@@ -22,18 +26,19 @@ space mark in a text is a space.  Repeated rows are encoded one by one.
 
 from __future__ import annotations
 
+import heapq
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MARK = "▁"
 _WORD = f"{MARK}*[^{MARK}\\n]+|{MARK}+|\\n"
+_BITS = 61
 
 
 @dataclass(frozen=True)
@@ -48,6 +53,8 @@ class Vocabulary:
     @classmethod
     def load(cls, model_file: str, kind: str) -> Vocabulary:
         """Read a SentencePiece model; ``kind`` is ``bpe`` or ``unigram``, as it was trained."""
+        import sentencepiece  # only needed to read such a file
+
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         ids = range(model.get_piece_size())
         plain = [i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
@@ -55,29 +62,78 @@ class Vocabulary:
         return cls(kind, {model.id_to_piece(i): (i, model.get_score(i)) for i in plain}, tuple(byte_ids.get(b, model.unk_id()) for b in range(256)), model.unk_id())
 
     def table(self, spark: SparkSession) -> DataFrame:
-        return spark.createDataFrame([(p, s) for p, (_, s) in self.pieces.items()], "piece string, score double")
-
-    def ids(self, word: str, cuts: str | None) -> list[int]:
-        """The pieces of a word that is cut where ``cuts`` has a 1; without cuts, at every character."""
-        places = [k for k, c in enumerate(cuts) if c == "1"] if cuts else range(len(word) + 1)
+        """(piece, score, rank): ranks from 0, best score first."""
+        order = sorted(self.pieces, key=lambda p: (-self.pieces[p][1], p))
+        return spark.createDataFrame([(p, self.pieces[p][1], k) for k, p in enumerate(order)], "piece string, score double, rank long")
+
+    @property
+    def unknown_score(self) -> float:
+        """What a character without a piece counts in a sum of scores."""
+        return min((s for _, s in self.pieces.values()), default=0.0) - 10
+
+    def ids(self, word: str, cuts: int | None) -> bytes:
+        """The pieces, as 32-bit numbers, of a word that is cut where ``cuts`` has a bit; without cuts, at every character."""
+        if len(word) > _BITS:
+            places = self._merge(word) if self.kind == "bpe" else self._best(word)
+        else:
+            places = [k for k in range(len(word) + 1) if cuts is None or cuts >> k & 1]
         out: list[int] = []
         for a, b in zip(places[:-1], places[1:], strict=True):
             found = self.pieces.get(word[a:b])
             out.extend([found[0]] if found else [self.byte_ids[x] for x in word[a:b].encode("utf-8", "replace")])
-        return out
+        return np.array(out, np.int32).tobytes()
+
+    def _merge(self, word: str) -> list[int]:
+        """Places where the pieces of a word meet after neighbours have been joined in order of rank."""
+        end, before = list(range(1, len(word) + 1)), list(range(-1, len(word)))  # of the piece that starts at a place
+        waiting: list[tuple[float, int, int]] = []
+
+        def offer(start: int) -> None:
+            if start >= 0 and end[start] < len(word):
+                joined = self.pieces.get(word[start : end[end[start]]])
+                if joined:
+                    heapq.heappush(waiting, (-joined[1], start, end[end[start]]))
+
+        for start in range(len(word)):
+            offer(start)
+        while waiting:
+            _, start, stop = heapq.heappop(waiting)
+            middle = end[start]
+            if middle and middle < len(word) and end[middle] == stop:  # neither has been joined since
+                end[start], end[middle], before[stop] = stop, 0, start
+                offer(start)
+                offer(before[start])
+        return [0, *(e for e in end if e)]
+
+    def _best(self, word: str) -> list[int]:
+        """Places where the pieces with the best sum of scores meet."""
+        longest, ways = max(map(len, self.pieces), default=1), [(0.0, 0)]
+        for stop in range(1, len(word) + 1):
+            parts = ((a, self.pieces.get(word[a:stop])) for a in range(max(0, stop - longest), stop))
+            ways.append(max([(ways[a][0] + p[1], a) for a, p in parts if p] + [(ways[-1][0] + self.unknown_score, stop - 1)]))
+        places = [len(word)]
+        while places[-1]:
+            places.append(ways[places[-1]][1])
+        return places[::-1]
+
+
+def _bit(place: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))
 
 
 def _merged(edges: Column, length: Column) -> Column:
-    """Fold a word's edges (score, start, size), best first, into its cuts: a text with a 1 where pieces meet."""
-    best_first = F.sort_array(F.transform(edges, lambda e: F.struct((-e["score"]).alias("rank"), e["start"].alias("start"), e["size"].alias("size"))))
+    """Fold a word's edges, best rank first, into its cuts.
 
+    An edge is one number: its rank, then six bits for where it starts and six for its size.
+    """
     def take(cuts: Column, e: Column) -> Column:
-        span = F.substring(cuts, e["start"], e["size"] + 1)
-        two_pieces = span.startswith("1") & span.endswith("1") & (F.replace(span, F.lit("0"), F.lit("")) == "111")
-        joined = F.concat(F.lit("1"), F.repeat(F.lit("0"), e["size"] - 1), F.lit("1"))
-        return F.when(two_pieces, F.overlay(cuts, joined, e["start"])).otherwise(cuts)
+        start, size = F.call_function("shiftright", e, F.lit(6)).bitwiseAND(F.lit(63)), e.bitwiseAND(F.lit(63))
+        span = F.call_function("shiftright", cuts, start.cast("int")).bitwiseAND(_bit(size + 1) - 1)
+        ends = _bit(size) + 1
+        two_pieces = (F.bit_count(span) == 3) & (span.bitwiseAND(ends) == ends)
+        return F.when(two_pieces, cuts - _bit(start) * (span - ends)).otherwise(cuts)
 
-    return F.aggregate(best_first, F.repeat(F.lit("1"), length + 1), take)
+    return F.aggregate(F.sort_array(edges), _bit(length + 1) - 1, take)
 
 
 def _viterbi(edges: Column, length: Column, unknown_score: float) -> Column:
@@ -88,42 +144,50 @@ def _viterbi(edges: Column, length: Column, unknown_score: float) -> Column:
         def via(from_: Column, score: Column) -> Column:
             return F.struct((best[from_]["total"] + score).alias("total"), from_.cast("int").alias("back"))
 
-        into = F.filter(edges, lambda e: e["start"] + e["size"] - 1 == end)
-        ways = F.concat(F.transform(into, lambda e: via(e["start"] - 1, e["score"])), F.array(via(end - 1, F.lit(unknown_score))))
+        into = F.filter(edges, lambda e: e["start"] + e["size"] == end)
+        ways = F.concat(F.transform(into, lambda e: via(e["start"], e["score"])), F.array(via(end - 1, F.lit(unknown_score))))
         return F.concat(best, F.array(F.array_max(ways)))
 
     best = F.aggregate(F.sequence(F.lit(1), length), start, extend)
 
     def back(state: Column, at: Column) -> Column:
         hit = state["next"] == at
-        return F.struct(F.when(hit, best[at]["back"]).otherwise(state["next"]).alias("next"), F.concat(F.when(hit, "1").otherwise("0"), state["cuts"]).alias("cuts"))
+        return F.struct(F.when(hit, best[at]["back"]).otherwise(state["next"]).alias("next"), F.when(hit, state["cuts"] + _bit(at)).otherwise(state["cuts"]).alias("cuts"))
 
-    walked = F.aggregate(F.sequence(length, F.lit(1), F.lit(-1)), F.struct(length.alias("next"), F.lit("").alias("cuts")), back)
-    return F.concat(F.lit("1"), walked["cuts"])
+    return F.aggregate(F.sequence(length, F.lit(1), F.lit(-1)), F.struct(length.alias("next"), F.lit(1).cast("long").alias("cuts")), back)["cuts"]
 
 
 def cut_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """(word, cuts) for distinct ``words`` (word); words without any edge are left out."""
+    """(word, cuts) for distinct ``words`` (word) of up to 61 characters; words without any edge are left out."""
     longest = max(map(len, vocabulary.pieces), default=1)
     shortest = 2 if vocabulary.kind == "bpe" else 1
-    word, length = F.col("word"), F.length("word")
-    table = vocabulary.table(words.sparkSession).select(F.xxhash64("piece").alias("key"), "score")
+    word, length, start, size = F.col("word"), F.length("word"), F.col("start"), F.col("size")
+    table = vocabulary.table(words.sparkSession).select(F.xxhash64("piece").alias("key"), "score", "rank")
+    edge = (F.col("rank") * 4096 + start * 64 + size) if vocabulary.kind == "bpe" else F.struct("score", "start", "size")
     edges = (
-        words.where(length >= shortest)
-        .select("word", F.explode(F.sequence(F.lit(1), length - shortest + 1)).alias("start"))
-        .select("*", F.explode(F.sequence(F.lit(shortest), F.least(F.lit(longest), length - F.col("start") + 1))).alias("size"))
-        .withColumn("key", F.xxhash64(F.substring(word, F.col("start"), F.col("size"))))
+        words.where(length.between(shortest, _BITS))
+        .select("word", F.explode(F.sequence(F.lit(0), length - shortest)).alias("start"))
+        .select("*", F.explode(F.sequence(F.lit(shortest), F.least(F.lit(longest), length - start))).alias("size"))
+        .withColumn("key", F.xxhash64(F.substring(word, start + 1, size)))
         .join(F.broadcast(table), "key")  # as long as the vocabulary
-        .groupBy("word").agg(F.collect_list(F.struct("score", "start", "size")).alias("edges"))
+        .groupBy("word").agg(F.collect_list(edge).alias("edges"))
     )
-    if vocabulary.kind == "bpe":
-        cuts = _merged(F.col("edges"), length)
-    else:
-        cuts = _viterbi(F.col("edges"), length, min((s for _, s in vocabulary.pieces.values()), default=0.0) - 10)
+    cuts = _merged(F.col("edges"), length) if vocabulary.kind == "bpe" else _viterbi(F.col("edges"), length, vocabulary.unknown_score)
     return edges.select("word", cuts.alias("cuts"))
 
 
-def encode(documents: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 10_000_000) -> DataFrame:
+class _Coded(dict):
+    """Words' pieces, found when a word is first looked up.  ``cuts``: the cuts of some of the words."""
+
+    def __init__(self, vocabulary: Vocabulary, cuts: dict[str, int]):
+        self.vocabulary, self.cuts = vocabulary, cuts
+
+    def __missing__(self, word: str) -> bytes:
+        own = self[word] = self.vocabulary.ids(word, self.cuts.pop(word, None))
+        return own
+
+
+def encode(documents: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 5_000_000) -> DataFrame:
     """(doc_id, pieces: array of ids) for each row of ``documents`` (doc_id, text)."""
     total = documents.agg(F.sum(F.length("text"))).first()[0] or 0
     chunks = max(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // chunk_chars))
@@ -140,32 +204,22 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 10_0
                 found: set[str] = set()
                 for text in texts:
                     found.update(split_text(text))
-                yield pd.DataFrame({"word_chunk": chunk, "word": [w for w in found if len(w) > 1]})
+                yield pd.DataFrame({"word_chunk": chunk, "word": pd.Series([w for w in found if 1 < len(w) <= _BITS], dtype=object)})
 
     words = dealt.mapInPandas(list_words, "word_chunk long, word string").repartition("word").distinct()
     every = words.groupBy("word").agg(F.count("word_chunk").alias("chunks")).where("chunks > 0")  # the same columns, so Spark reuses the shuffle
     cuts = words.join(cut_words(every.select("word"), vocabulary), "word")
 
     def look_up(texts: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        coded = dict(zip(known["word"], known["cuts"], strict=True))
-        ready: dict[str, list[int]] = {}
-
-        def pieces(text: str | None) -> np.ndarray:
-            out: list[int] = []
-            for word in split_text(text):
-                own = ready.get(word)
-                if own is None:
-                    own = ready[word] = vocabulary.ids(word, coded.get(word))
-                out += own
-            return np.array(out, np.int32)
-
-        return pd.DataFrame({"doc_id": texts["doc_id"], "pieces": [pieces(t) for t in texts["text"]]})
+        coded = _Coded(vocabulary, dict(zip(known["word"], known["cuts"].tolist(), strict=True)))
+        found = [np.frombuffer(b"".join(map(coded.__getitem__, split_text(t))), np.int32) for t in texts["text"]]
+        return pd.DataFrame({"doc_id": texts["doc_id"], "pieces": found})
 
     return dealt.groupBy("chunk").cogroup(cuts.groupBy("word_chunk")).applyInPandas(look_up, f"doc_id {key}, pieces array<int>")
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """(doc_id, text) from (doc_id, pieces)."""
+    """The rows of ``encoded`` (doc_id, pieces) with their ``text``."""
     size = max([vocabulary.unknown, *vocabulary.byte_ids, *(i for i, _ in vocabulary.pieces.values())]) + 1
     parts = [b""] * size
     for piece, (i, _) in vocabulary.pieces.items():
@@ -174,9 +228,10 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         if i != vocabulary.unknown:
             parts[i] = bytes([byte])
 
-    def run(batches):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = [b"".join([parts[i] for i in own])[1:].decode("utf-8", "replace") if own is not None else "" for own in batch["pieces"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "text": texts})
+            texts = [b"".join(map(parts.__getitem__, own.tolist()))[1:].decode("utf-8", "replace") if own is not None else "" for own in batch["pieces"]]
+            yield batch.assign(text=texts)
 
-    return encoded.mapInPandas(run, f"doc_id {encoded.schema['doc_id'].dataType.simpleString()}, text string")
+    key = encoded.schema["doc_id"].dataType.simpleString()
+    return encoded.select("doc_id", "pieces").mapInPandas(run, f"doc_id {key}, pieces array<int>, text string")

@@ -98,13 +98,14 @@ def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_pieces(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
-    """SentencePiece ids of every document.
+    """SentencePiece ids of every document, and the digest of the text that they decode to.
 
     ``model_file`` is a BPE vocabulary, by default ``piece_bpe_32k.model`` in the folder that
     the environment variable TOKENIZER_DIR names.
     """
     vocabulary = pieces.Vocabulary.load(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "bpe")
-    return pieces.encode(_table(spark, folder, "documents"), vocabulary)
+    decoded = pieces.decode(pieces.encode(_table(spark, folder, "documents"), vocabulary), vocabulary)
+    return decoded.select("doc_id", "pieces", F.sha2("text", 256).alias("decoded_sha256"))
 
 
 def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import random
 
+import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -143,7 +145,16 @@ def test_pieces_equal_the_library_and_decode_again(spark, model_file):
     encoded = pieces.encode(_docs(spark, rows), vocabulary)
     reference = sentencepiece.SentencePieceProcessor(model_file=model_file)
     assert sorted((r.doc_id, r.pieces) for r in encoded.collect()) == sorted((i, reference.encode(t or "")) for i, t in rows)
-    assert sorted(map(tuple, pieces.decode(encoded, vocabulary).collect())) == sorted((i, t or "") for i, t in rows)
+    assert sorted((r.doc_id, r.text) for r in pieces.decode(encoded, vocabulary).collect()) == sorted((i, t or "") for i, t in rows)
+
+
+def test_very_long_words_are_encoded(spark, model_file):
+    draw = random.Random(3)
+    rows = [(1, "a" * 200_000), (2, "".join(draw.choices("aeinrst", k=200_000))), (3, "".join(draw.choices("eéß漢 ", weights=[40, 3, 3, 1, 1], k=50_000)))]
+    rows += [(k, "".join(draw.choices("enrst", k=k))) for k in range(55, 70)]  # both sides of the longest word that is cut by Spark
+    encoded = pieces.encode(_docs(spark, rows), pieces.Vocabulary.load(model_file, "bpe"))
+    reference = sentencepiece.SentencePieceProcessor(model_file=model_file)
+    assert {r.doc_id: r.pieces for r in encoded.collect()} == {i: reference.encode(t) for i, t in rows}
 
 
 def test_unigram_vocabularies_take_the_best_sum(spark):
@@ -158,9 +169,12 @@ def test_unigram_vocabularies_take_the_best_sum(spark):
 
     words = ["▁abab", "▁baba", "▁aczb", "▁aaabbb"]
     for row in pieces.cut_words(spark.createDataFrame([(w,) for w in words], "word string"), vocabulary).collect():
-        places = [k for k, c in enumerate(row.cuts) if c == "1"]
+        places = [k for k in range(len(row.word) + 1) if row.cuts >> k & 1]
         parts = [row.word[a:b] for a, b in zip(places[:-1], places[1:], strict=True)]
         assert "".join(parts) == row.word and sum(scores.get(p, -19.0) for p in parts) == pytest.approx(best(row.word)[0])
+    long = "▁" + "abbacb" * 20
+    own = np.frombuffer(vocabulary.ids(long, None), np.int32)
+    assert sum(list(scores.values())[i - 1] if i else -19.0 for i in own) == pytest.approx(best(long)[0])
 
 
 def test_word_count_uses_ascii_white_space(spark):
