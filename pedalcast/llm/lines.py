@@ -100,7 +100,8 @@ def drop_shared_lines(documents: DataFrame, least_chars: int = 20, least_docs: i
     key = line_key(F.col("line"))
     lines = (
         documents.where("doc_id is not null")
-        .select("doc_id", text_hash.alias("text_hash"), F.posexplode_outer(split_lines(F.col("text"))).alias("at", "line"))
+        .select("doc_id", text_hash.alias("text_hash"), split_lines(F.col("text")).alias("lines"))  # a step of its own, or each line hashes the text again
+        .select("doc_id", "text_hash", F.posexplode_outer("lines").alias("at", "line"))
         .select("doc_id", "text_hash", "at", key.alias("key"))
         .where(F.length("key") >= least_chars)
         .select("doc_id", "text_hash", "at", F.xxhash64("key").alias("k1"), F.hash("key").alias("k2"))
@@ -125,7 +126,8 @@ def drop_shared_lines(documents: DataFrame, least_chars: int = 20, least_docs: i
     own = split_lines(F.col("text"))
     kept = F.array_except(F.sequence(F.lit(0), F.size(own) - 1), F.col("_drop"))
     kept_text = F.when(F.col("_drop").isNull(), F.coalesce("text", F.lit(""))).otherwise(
-        F.array_join(F.transform(kept, lambda at: own[at]), "\n")
+        # The text is split once and bound to a name; without it Spark splits it again for every line that stays.
+        F.transform(F.array(own), lambda lines: F.array_join(F.transform(kept, lambda at: lines[at]), "\n"))[0]
     )
     return marked.select(
         *(documents[c] for c in documents.columns if c not in ("n_lines", "n_dropped", "kept_text")),

@@ -93,16 +93,13 @@ def mix(documents: DataFrame, weights: DataFrame | None = None, seed: int = 17,
 def draw(documents: DataFrame, seed: int = 17) -> DataFrame:
     """The mixed corpus: rows of ``documents`` (doc_id, source, text, ...), repeated or left out as the mix takes them.
 
-    The one document of each source that the budget cuts through keeps its first words.
+    Texts stay whole: the one document of each source that the budget cuts through is taken
+    once more if the mix takes half of its words or more.
     """
     keyed = documents.withColumn("_tie", F.xxhash64("text"))
     sized = materialize(keyed.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.col("_tie").alias("tie")), "document-sizes")
-    shares = mix(sized, seed=seed).where("taken > 0").select(F.col("doc_id").alias("_id"), F.col("tie").alias("_share"), "size", "taken")
-    shares = shares.select("_id", "_share", F.col("size").alias("_size"), F.explode(F.sequence(F.lit(0), F.floor((F.col("taken") - 1) / F.col("size")))).alias("_epoch"), F.col("taken").alias("_taken"))
-    shares = shares.withColumn("_words", F.least("_size", F.col("_taken") - F.col("_epoch") * F.col("_size"))).drop("_taken", "_epoch")
-
-    words = F.split("text", "(?<=[\\x20\\x09-\\x0D])(?=[^\\x20\\x09-\\x0D])", -1)
-    blank_start = F.col("text").rlike("^[\\x20\\x09-\\x0D]").cast("int")
-    text = F.when(F.col("_words") < F.col("_size"), F.array_join(F.slice(words, F.lit(1), (F.col("_words") + blank_start).cast("int")), "")).otherwise(F.col("text"))
+    times = F.floor(F.col("taken") / F.col("size") + 0.5).cast("int")
+    shares = mix(sized, seed=seed).where("taken > 0").select(F.col("doc_id").alias("_id"), F.col("tie").alias("_share"), times.alias("_times")).where("_times > 0")
+    shares = shares.select("_id", "_share", F.explode(F.sequence(F.lit(1), F.col("_times"))))
     drawn = keyed.join(shares.hint("merge"), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_tie") == F.col("_share")))
-    return drawn.select(*(text.alias(c) if c == "text" else F.col(c) for c in documents.columns))
+    return drawn.select(*documents.columns)

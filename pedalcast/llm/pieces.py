@@ -122,16 +122,13 @@ def _bit(place: Column) -> Column:
 
 
 def _merged(edges: Column, length: Column) -> Column:
-    """Fold a word's edges, best rank first, into its cuts.
+    """Fold a word's edges (rank, span, ends), best rank first, into its cuts.
 
-    An edge is one number: its rank, then six bits for where it starts and six for its size.
+    ``span`` has a bit for every place from an edge's start to its end, ``ends`` for these two.
     """
     def take(cuts: Column, e: Column) -> Column:
-        start, size = F.call_function("shiftright", e, F.lit(6)).bitwiseAND(F.lit(63)), e.bitwiseAND(F.lit(63))
-        span = F.call_function("shiftright", cuts, start.cast("int")).bitwiseAND(_bit(size + 1) - 1)
-        ends = _bit(size) + 1
-        two_pieces = (F.bit_count(span) == 3) & (span.bitwiseAND(ends) == ends)
-        return F.when(two_pieces, cuts - _bit(start) * (span - ends)).otherwise(cuts)
+        two_pieces = (cuts.bitwiseAND(e["ends"]) == e["ends"]) & (F.bit_count(cuts.bitwiseAND(e["span"])) == 3)
+        return F.when(two_pieces, cuts.bitwiseAND(F.bitwise_not(e["span"])).bitwiseOR(e["ends"])).otherwise(cuts)
 
     return F.aggregate(F.sort_array(edges), _bit(length + 1) - 1, take)
 
@@ -163,7 +160,8 @@ def cut_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     shortest = 2 if vocabulary.kind == "bpe" else 1
     word, length, start, size = F.col("word"), F.length("word"), F.col("start"), F.col("size")
     table = vocabulary.table(words.sparkSession).select(F.xxhash64("piece").alias("key"), "score", "rank")
-    edge = (F.col("rank") * 4096 + start * 64 + size) if vocabulary.kind == "bpe" else F.struct("score", "start", "size")
+    span, ends = _bit(start + size + 1) - _bit(start), _bit(start) + _bit(start + size)
+    edge = F.struct("rank", span.alias("span"), ends.alias("ends")) if vocabulary.kind == "bpe" else F.struct("score", "start", "size")
     edges = (
         words.where(length.between(shortest, _BITS))
         .select("word", F.explode(F.sequence(F.lit(0), length - shortest)).alias("start"))

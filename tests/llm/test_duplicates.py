@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import time
 
 import numpy as np
 import pytest
@@ -37,6 +38,14 @@ def test_shared_lines_stay_in_the_last_document(spark):
     assert [found[k][1] for k in (8, 9, 10)] == [0, 0, 0]  # only A-Z are lower-cased, so these keys differ
 
 
+def test_time_of_line_removal_grows_with_the_text(spark):
+    text = "\n".join(f"a line of its own with the number {k}" for k in range(100_000))
+    start = time.monotonic()
+    found = {r.doc_id: r for r in lines.drop_shared_lines(_docs(spark, [(1, f"{SHARED}\n{text}"), (2, SHARED), (3, SHARED)])).collect()}
+    assert found[1].kept_text == text and found[1].n_dropped == 1
+    assert time.monotonic() - start < 60  # splitting the text for every line again would take many minutes
+
+
 def test_line_runs_are_compacted_level_by_level(spark):
     runs = lines.LineRuns(spark, buckets=2, fan_in=2)
     for k in range(5):

@@ -78,11 +78,14 @@ def test_mix_meets_budgets_exactly(spark):
         assert sum(r.taken for r in mixed if r.source == source) == round(target)
 
 
-def test_drawn_corpus_repeats_and_cuts_texts(spark):
+def test_drawn_corpus_repeats_whole_texts(spark):
     documents = spark.createDataFrame([(1, "a", "one  two\nthree"), (2, "b", " ".join(map(str, range(40)))), (3, "b", None)], "doc_id long, source string, text string")
     drawn = mixing.draw(documents).collect()
     assert [r.text for r in drawn if r.doc_id == 1] == ["one  two\nthree"] * 3
-    assert [len(r.text.split()) for r in drawn if r.doc_id == 2] == [34]
+    assert [len(r.text.split()) for r in drawn if r.doc_id == 2] == [40]  # the mix takes 34 of its words
+    rows = [(1, "a", "x"), (2, "b", "one two three four five six seven eight nine")]
+    mixed = mixing.draw(spark.createDataFrame(rows, documents.schema), seed=17).collect()
+    assert {r.text for r in mixed} <= {text for _, _, text in rows}
 
 
 def test_documents_without_id_or_language_stay(spark):
