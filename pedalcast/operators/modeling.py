@@ -348,8 +348,13 @@ def model_metrics(rows: DataFrame, forests: DataFrame) -> DataFrame:
 _MODEL_SCHEMA = "system_code string, model string, chunk int, payload binary"
 
 
+def fit_linear(rows: pd.DataFrame) -> dict:
+    """The linear model of one system's rows: its encoder and coefficients."""
+    return _fit_linear(_linear_frame(rows))
+
+
 def _save_linear_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    model = _fit_linear(_linear_frame(pdf))
+    model = fit_linear(pdf)
     return pd.DataFrame({"system_code": [pdf["system_code"].iloc[0]], "model": ["baseline"], "chunk": [0],
                          "payload": [pickle.dumps(model)]})
 

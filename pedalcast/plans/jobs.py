@@ -18,7 +18,7 @@ from ..operators import modeling, quality, summaries
 from ..operators import trips as trip_ops
 from ..operators import weather as weather_ops
 from ..sources import sinks, tables
-from ..streaming import trip_stream
+from ..streaming import demand_stream, trip_stream
 from . import datasets, ingest, upkeep
 from .storage import materialize, scratch_path
 
@@ -125,6 +125,21 @@ def streaming_hourly_trip_counts(spark: SparkSession, data_dir: str, work_dir: s
     return trip_stream.current_counts(spark, output)
 
 
+def streaming_demand_predictions(spark: SparkSession, data_dir: str, work_dir: str | None = None, year: int = YEAR) -> DataFrame:
+    """Fit and save each system's linear model, then score the weather reports as a stream that stops and restarts half-way."""
+    work = _out(spark, work_dir, "demand-stream")
+    landing, output, checkpoint, models = (os.path.join(work, p) for p in ("landing", "predictions", "checkpoint", "models"))
+    split_rows = modeling.with_split(materialize(datasets.master(spark, data_dir, year), "master"))
+    modeling.require_both_sides(split_rows)
+    demand_stream.save_linear_models(modeling.fit_rows(split_rows, with_folds=False), tables.read_systems(spark, data_dir), models)
+    reports = spark.read.schema(tables.WEATHER_REPORTS_SCHEMA).parquet(tables.table_path(data_dir, "weather_reports"))
+    half = F.pmod(F.xxhash64("station", "report_date"), F.lit(2))
+    for part in (1, 0):
+        reports.where(half == part).write.parquet(os.path.join(landing, f"part-{part}"))
+        trip_stream.run_to_end(demand_stream.prediction_stream(spark, landing, models, year), output, checkpoint)
+    return trip_stream.latest_rows(spark, output).select("system_code", "hour", "prediction")
+
+
 # Exports ----------------------------------------------------------------------------------
 
 # Each summary and its key columns beside system_code.

@@ -48,8 +48,9 @@ def read_trip_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(TRIP_RECORDS_SCHEMA).parquet(table_path(data_dir, "trip_records"))
 
 
-def read_weather_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.schema(WEATHER_REPORTS_SCHEMA).parquet(table_path(data_dir, "weather_reports")).select(
+def weather_texts(reports: DataFrame) -> DataFrame:
+    """The columns of raw weather reports that the jobs use, under short names."""
+    return reports.select(
         "station",
         "report_type",
         "report_date",
@@ -59,5 +60,9 @@ def read_weather_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def read_weather_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return weather_texts(spark.read.schema(WEATHER_REPORTS_SCHEMA).parquet(table_path(data_dir, "weather_reports")))
+
+
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(EVENTS_SCHEMA).parquet(table_path(data_dir, "events")).select("event_id", "ts", "event_type")

@@ -11,6 +11,7 @@ from pedalcast.operators.master import MASTER_COLUMNS
 from pedalcast.plans import datasets, jobs
 from pedalcast.plans.reference_sql import reference_sql
 from pedalcast.sources.sinks import PublishError, check_publishable, publish_table
+from pedalcast.streaming import demand_stream, trip_stream
 
 from .compare import assert_same, duckdb_result
 
@@ -27,7 +28,6 @@ def test_streaming_restart_after_everything_read_changes_nothing(spark, sf001, s
     first = jobs.streaming_hourly_trip_counts(spark, sf001, work).collect()
     from pedalcast.operators.trips import detect_trip_columns
     from pedalcast.sources.tables import read_trip_files
-    from pedalcast.streaming import trip_stream
 
     detected = detect_trip_columns(read_trip_files(spark, sf001))
     trip_stream.run_until_caught_up(spark, os.path.join(work, "landing"), detected,
@@ -102,3 +102,21 @@ def test_jobs_on_odd_tables(spark, odd_dir):
                 "missing_summary": ["system_code", "column_name"], "correlation_matrix": ["system_code", "variable"],
                 "busiest_hours": ["system_code", "rank"]}[name]
         assert_same(job(spark, odd_dir), duckdb_result(odd_dir, reference_sql(name)), keys)
+
+
+def test_streamed_predictions_equal_the_model_on_the_same_features(spark, sf0001, scratch_dir):
+    work = os.path.join(scratch_dir, "demand-stream")
+    found = {(r.system_code, r.hour): r.prediction for r in jobs.streaming_demand_predictions(spark, sf0001, work).collect()}
+    systems = {r.system_code: r.weather_station for r in spark.read.parquet(f"{sf0001}/systems.parquet").collect()}
+    observed = {(r.station, r.hour): r for r in datasets.clean_weather_observations(spark, sf0001).collect()}
+    test_hours = [(r.system_code, r.hour) for r in datasets.chronological_split(spark, sf0001).where("split = 'test'").collect()]
+    assert found.keys() == {(s, h) for s, h in test_hours if (systems[s], h) in observed} and found
+    # Where all three measures were observed, the master has the same features and so the same prediction.
+    batch = {(r.system_code, r.hour): r.baseline_prediction for r in datasets.fit_linear_baseline(spark, sf0001).collect()}
+    complete = [(s, h) for s, h in found if None not in (observed[systems[s], h][m] for m in ("temp", "rhum", "wspd"))]
+    assert complete and all(found[k] == pytest.approx(batch[k], rel=1e-6, abs=1e-6) for k in complete)
+
+    # Everything has been read, so another run changes nothing.
+    landing, models, output = (os.path.join(work, p) for p in ("landing", "models", "predictions"))
+    trip_stream.run_to_end(demand_stream.prediction_stream(spark, landing, models, 2023), output, os.path.join(work, "checkpoint"))
+    assert {(r.system_code, r.hour): r.prediction for r in trip_stream.latest_rows(spark, output).collect()} == found
