@@ -11,9 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from pedalcast.operators import distributions
-from pedalcast.operators import incremental as inc
 from pedalcast.operators.trips import IngestError, enforce_unmapped_guard, unmapped_ratio_guard
-from pedalcast.plans import jobs
+from pedalcast.plans import jobs, upkeep
+from pedalcast.plans.keyed_store import KeyedStore
 
 TABLES = ("systems", "trip_files", "trip_records", "weather_reports")
 
@@ -37,8 +37,10 @@ def test_stores_stay_as_they_were(spark, unreadable, tmp_path, job):
     folder, bad = unreadable
     with pytest.raises(IngestError, match=bad):
         job(spark, folder, str(tmp_path), batches=2)
-    version = inc.latest_version(spark, str(tmp_path))
-    assert version == 0 and inc.read_version(spark, str(tmp_path), 0)[1].where(F.col("source_file") == bad).count() == 0
+    store = KeyedStore(spark, str(tmp_path), upkeep.MASTER_TABLES)
+    assert {c.run for c in store._commits()} == {0}  # the first batch is sound
+    for table in ("deliveries", "file_hours"):
+        assert store.read(table).count() > 0 and store.read(table).where(F.col("source_file") == bad).count() == 0
 
 
 def test_stream_and_ingest_stop(spark, unreadable, tmp_path):
