@@ -104,8 +104,9 @@ def document_pieces(spark: SparkSession, folder: str, model_file: str | None = N
     the environment variable TOKENIZER_DIR names.
     """
     vocabulary = pieces.Vocabulary.load(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "bpe")
-    decoded = pieces.decode(pieces.encode(_table(spark, folder, "documents"), vocabulary), vocabulary)
-    return decoded.select("doc_id", "pieces", F.sha2("text", 256).alias("decoded_sha256"))
+    # Stored in between, so that no task runs an encoder and a decoder side by side.
+    encoded = materialize(pieces.encode(_table(spark, folder, "documents"), vocabulary), "document-pieces")
+    return pieces.decode(encoded, vocabulary).select("doc_id", "pieces", F.sha2("text", 256).alias("decoded_sha256"))
 
 
 def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
