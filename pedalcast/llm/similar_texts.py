@@ -3,7 +3,9 @@
 1. Texts with the same words in the same order are copies: one of them stands for all.
 2. MinHash values in bands put similar texts into common buckets with near certainty (at a
    similarity of 0.8, one pair in 17,000 shares none of the 32 bands).  Texts that buckets
-   connect form a group; pairs are never written out.
+   connect form a group; pairs are never written out.  A large group is split further: texts
+   at the threshold must share one of their rarer n-grams, so pages that have only a template
+   in common fall apart before anything is compared (:func:`_split`).
 3. A group is cut into blocks, and each pair of blocks is compared in one task.  MinHash
    values are compared a few at a time.  After each step the posterior probability that a
    pair reaches the threshold, given how many values agreed so far, decides: below
@@ -14,8 +16,7 @@
 Words are runs of characters other than ASCII white space, without regard to case.
 
 Defined results: texts without words (null, empty, white space) link with nothing.  Texts
-shorter than an n-gram have one n-gram, all their words.  Rows that share a doc_id count as
-one document.
+shorter than an n-gram have one n-gram, all their words.  Repeated rows count as one document.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ from pedalcast.plans.storage import materialize
 _BANDS, _ROWS = 32, 6
 _STEP = 32
 _BLOCK = 256
+_COMMON = 8
 _RANDOM = np.random.RandomState(11)
 _XOR = _RANDOM.randint(0, 2**32, _BANDS * _ROWS, dtype=np.uint32)
 _TIMES = _RANDOM.randint(0, 2**32, _BANDS * _ROWS, dtype=np.uint32) | np.uint32(1)
@@ -141,7 +143,7 @@ def join_similar(documents: DataFrame, n: int = 5, threshold: float = 0.8, toler
             yield pd.DataFrame({"doc_id": batch["doc_id"], "words": keys, "bands": bands})
 
     rows = materialize(documents.select("doc_id", "text").mapInPandas(sketch, f"doc_id {key}, words binary, bands array<long>"), "text-bands")
-    copies = rows.where("words is not null and doc_id is not null").groupBy("words").agg(
+    copies = rows.where("words is not null and doc_id is not null").dropDuplicates(["words", "doc_id"]).groupBy("words").agg(
         F.min(F.struct("doc_id", "bands")).alias("first"), F.count("*").alias("copies")
     )
     texts = materialize(copies.select("words", F.col("first.doc_id").alias("text_id"), "first.bands", "copies"), "distinct-texts")
@@ -170,13 +172,54 @@ def _band_keys(parts: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def _compare(documents: DataFrame, texts: DataFrame, groups: DataFrame, key: str, n: int, threshold: float, tolerance: float) -> DataFrame:
-    """(text_id, root, partners) from every pair of blocks of every group, for texts that have partners there."""
+def _in_blocks(groups: DataFrame) -> DataFrame:
+    """``groups`` (text_id, component) with the number of blocks of each group and the block of each text."""
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / _BLOCK).cast("int").alias("blocks"))
-    members = (
-        groups.join(sizes, "component").withColumnRenamed("node", "text_id").join(texts.select("text_id", "copies"), "text_id")
-        .withColumn("block", F.pmod(F.hash("text_id"), "blocks"))
+    return groups.join(sizes, "component").withColumn("block", F.pmod(F.hash("text_id"), "blocks"))
+
+
+def prefix(grams: np.ndarray, common: np.ndarray, threshold: float) -> np.ndarray:
+    """The first n-grams of a text, those in ``common`` last; two texts at the threshold have one of these in common."""
+    late = np.isin(grams, common)
+    return np.concatenate((grams[~late], grams[late]))[: len(grams) - math.ceil(threshold * len(grams) - 1e-9) + 1]
+
+
+def _split(large: DataFrame, key: str, threshold: float) -> DataFrame:
+    """(text_id, component): the groups of ``large`` (text_id, component, blocks, block, grams) split without losing a link.
+
+    If all texts of a group list their n-grams in one order, two texts at the threshold share one of
+    their first n-grams.  N-grams that an eighth of the group holds come last in that order; there
+    are at most eight texts' worth of them.
+    """
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for (component, blocks), own in batch.groupby(["component", "blocks"])["grams"]:
+                gram, n = np.unique(np.frombuffer(b"".join(own), np.uint32), return_counts=True)
+                yield pd.DataFrame({"component": component, "blocks": blocks, "gram": gram.astype(np.int64), "n": n})
+
+    def first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            own = [prefix(np.frombuffer(g, np.uint32), c, threshold).astype(np.int64) for g, c in zip(batch["grams"], batch["common"], strict=True)]
+            yield pd.DataFrame({"text_id": batch["text_id"], "component": batch["component"], "first": own})
+
+    common = (
+        large.select("component", "blocks", "grams").mapInPandas(count, f"component {key}, blocks int, gram long, n long")
+        .groupBy("component", "blocks", "gram").agg(F.sum("n").alias("n")).where(F.col("n") * _COMMON >= F.col("blocks") * _BLOCK)
+        .groupBy("component", "blocks").agg(F.collect_list("gram").alias("common"))
+        .select("component", "common", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))  # so that no group is joined in one task
     )
+    none = F.array().cast("array<bigint>")
+    listed = large.select("text_id", "component", "block", "grams").join(common, ["component", "block"], "left").withColumn("common", F.coalesce("common", none))
+    firsts = listed.select("text_id", "component", "grams", "common").mapInPandas(first, f"text_id {key}, component {key}, first array<long>")
+    firsts = materialize(firsts.select("text_id", "component", F.explode("first").alias("gram")), "first-grams")
+    lowest = firsts.groupBy("component", "gram").agg(F.min("text_id").alias("low"), F.count("*").alias("n")).where("n > 1")
+    together = firsts.join(lowest, ["component", "gram"]).select(F.col("text_id").alias("a"), F.col("low").alias("b"))
+    return connected_components(together).withColumnRenamed("node", "text_id")
+
+
+def _compare(documents: DataFrame, texts: DataFrame, groups: DataFrame, key: str, n: int, threshold: float, tolerance: float) -> DataFrame:
+    """(text_id, root, partners) from every pair of blocks of every group, for texts that have partners there."""
+    members = _in_blocks(groups.withColumnRenamed("node", "text_id")).join(texts.select("text_id", "copies"), "text_id")
 
     def prepare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -186,12 +229,16 @@ def _compare(documents: DataFrame, texts: DataFrame, groups: DataFrame, key: str
     columns = f"text_id {key}, component {key}, blocks int, block int, copies long"
     ready = (
         documents.select(F.col("doc_id").alias("text_id"), "text").join(members.hint("merge"), "text_id")
+        .withColumn("digest", F.xxhash64("text")).dropDuplicates(["text_id", "digest"])
         .select("text_id", "component", "blocks", "block", "copies", "text")
         .mapInPandas(prepare, f"{columns}, grams binary, sketch binary")
     )
     ready = materialize(ready, "text-grams")
+    large = ready.where("blocks > 1")
+    split = materialize(_in_blocks(_split(large, key, threshold)), "split-groups")
+    placed = ready.where("blocks = 1").unionByName(large.drop("component", "blocks", "block").join(split, "text_id"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    cells = ready.select("*", other.alias("other")).select(
+    cells = placed.select("*", other.alias("other")).select(
         "component", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"), "text_id", "block", "copies", "grams", "sketch"
     )
 

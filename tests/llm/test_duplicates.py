@@ -106,6 +106,40 @@ def test_similar_texts_match_brute_force(spark):
     assert found[101].class_id == 100 and [found[k].class_id for k in (102, 103, 104, 105)] == [102, 103, 104, 105]
 
 
+def test_pages_with_one_template_fall_apart_before_they_are_compared(spark, monkeypatch):
+    draw = np.random.RandomState(5)
+    template = [f"t{k}" for k in range(70)]
+    pages = [template + [f"p{k}x{j}" for j in draw.randint(0, 10**6, 30)] for k in range(600)]
+    pages += [pages[0][:at] + ["changed"] + pages[0][at + 1 :] for at in range(2, 95, 9)]
+    rows = [(k, " ".join(p)) for k, p in enumerate(pages)]
+    sizes = []
+    in_blocks = similar_texts._in_blocks
+    monkeypatch.setattr(similar_texts, "_in_blocks", lambda groups: sizes.append(groups.groupBy("component").count().agg({"count": "max"}).first()[0]) or in_blocks(groups))
+    found = {r.doc_id: r for r in similar_texts.join_similar(_docs(spark, rows)).collect()}
+    grams = [{tuple(p[k : k + 5]) for k in range(96)} for p in pages]
+    near = [sum(10 * len(a & b) >= 8 * len(a | b) for b in grams) - 1 for a in grams]
+    assert [found[k].n_links for k in range(len(pages))] == near and near[0] == 11
+    assert sizes[0] > 500 and sizes[1] < 20
+
+
+def test_texts_at_the_threshold_share_a_first_gram():
+    draw = np.random.RandomState(6)
+    for _ in range(300):
+        own = draw.permutation(1000)[: draw.randint(2, 60)].astype(np.uint32)
+        other = np.concatenate((own[: draw.randint(1, len(own) + 1)], draw.randint(1000, 2000, draw.randint(0, 9)).astype(np.uint32)))
+        a, b, common = np.unique(own), np.unique(other), draw.randint(0, 1000, 300).astype(np.uint32)
+        both = len(np.intersect1d(a, b))
+        if 10 * both >= 8 * (len(a) + len(b) - both):
+            assert len(np.intersect1d(similar_texts.prefix(a, common, 0.8), similar_texts.prefix(b, common, 0.8)))
+
+
+def test_repeated_rows_are_one_document(spark):
+    text = " ".join(f"w{k}" for k in range(60))
+    rows = [(1, text), (1, text), (2, text), (2, text), (3, f"{text} more"), (3, f"{text} more"), (4, "alone"), (4, "alone")]
+    found = {tuple(r) for r in similar_texts.join_similar(_docs(spark, rows)).select("doc_id", "class_id", "n_links").collect()}
+    assert found == {(1, 1, 2), (2, 1, 2), (3, 1, 2), (4, 4, 0)}
+
+
 def test_bayesian_limits_rise_with_the_evidence():
     limits = similar_texts.fewest_matches(0.8, 1e-4)
     assert limits == sorted(limits) and 10 < limits[0] < 20 and limits[-1] < 0.8 * 192
