@@ -3,8 +3,9 @@
 A text unit is a whole document, a paragraph or a line.  Each unit is brought to a canonical
 form (:func:`canonical`) and hashed, and the hashes are joined with those of known licence
 texts in the same form: a unit matches only as a whole, never by resemblance.  Known texts of
-:data:`_LONG` words or more, such as file headers and entire licences, are also found word for
-word anywhere in a document, however its lines and paragraphs are broken.
+:data:`_LONG` words or more, such as file headers and entire licences, are compared with whole
+documents in this way.  Inside longer documents they are found word for word, however lines and
+paragraphs are broken.
 
 Everything is DataFrame expressions; the known texts, a table that the caller passes or those
 of :func:`known_licences`, are the only broadcast side.
@@ -175,8 +176,14 @@ def find_licences(documents: DataFrame, known: DataFrame | None = None) -> DataF
     forms = sorted({(r.licence, r.form) for r in texts.select("licence", canonical(F.col("text")).alias("form")).collect() if r.form})
     short = [x for x in forms if x[1].count(" ") + 1 < _LONG]
     long = [(licence, f" {form} ") for licence, form in forms if form.count(" ") + 1 >= _LONG]
-    digests = spark.createDataFrame(short, "licence string, form string").select("licence", F.sha2("form", 256).alias("digest"))
-    longest = max((len(form) for _, form in short), default=0)
+    digests = spark.createDataFrame(forms, "licence string, form string").select(
+        "licence", F.sha2("form", 256).alias("digest"), (F.size(F.split("form", " ")) >= _LONG).alias("long")
+    )
+    longest = max((len(form.replace(" ", "")) for _, form in short), default=0)
+
+    # A text that holds another one of its licence is found by that one, inside longer documents.
+    least = [(licence, form) for licence, form in long if not any(licence == x and form != y and y in form for x, y in long)]
+    marked = reduce(lambda x, y: x | y, (F.lower("text").contains(w) for w in _marks([form for _, form in least])), F.lit(False))
 
     plain, none = F.col("plain"), F.array().cast("array<string>")
     lines, paragraphs = F.split(plain, "\n", -1), F.split(plain, "\n ?\n", -1)
@@ -185,26 +192,25 @@ def find_licences(documents: DataFrame, known: DataFrame | None = None) -> DataF
         F.array(F.struct(F.lit(True).alias("whole"), plain.alias("unit"))),
         F.transform(parts, lambda x: F.struct(F.lit(False).alias("whole"), x.alias("unit"))),
     )
+    visible = F.length(F.replace(F.replace("unit", F.lit("\n"), F.lit("")), F.lit(" "), F.lit("")))
     as_units = (
-        documents.where("text is not null").select("doc_id", _plain(F.col("text")).alias("plain"))
-        .select("doc_id", F.inline_outer(units))  # without "outer" Spark also filters on the units, and so makes them twice
-        .where(F.length("unit") <= 2 * longest + 2)  # one spelling never halves a text
+        documents.where("text is not null").select("doc_id", marked.alias("marked"), _plain(F.col("text")).alias("plain"))
+        .select("doc_id", "marked", F.inline_outer(units))  # without "outer" Spark also filters on the units, and so makes them twice
+        .where((visible <= 2 * longest + 2) | (F.col("whole") & F.col("marked")))  # one spelling never halves a text
         .select("doc_id", "whole", F.sha2(_spelled(F.col("unit")), 256).alias("digest"))
-        .join(F.broadcast(digests), "digest").select("doc_id", "licence", F.lit(1).alias("places"), "whole")
+        .join(F.broadcast(digests), "digest").where("whole or not long").select("doc_id", "licence", F.lit(1).alias("places"), "whole")
     )
 
-    # A text that holds another one of its licence is found by that one, and told from it by the document's digest.
-    least = [(licence, form) for licence, form in long if not any(licence == x and form != y and y in form for x, y in long)]
     entire = {licence: [hashlib.sha256(form.encode()).hexdigest() for x, form in long if x == licence] for licence, _ in long}
     searched = spark.createDataFrame([(licence, form, entire[licence]) for licence, form in least], "licence string, form string, entire array<string>")
     held, form = F.col("held"), F.col("form")
-    marked = reduce(lambda x, y: x | y, (F.lower("text").contains(w) for w in _marks([form for _, form in least])), F.lit(False))
     anywhere = (
         documents.where(marked).select("doc_id", F.concat(F.lit(" "), canonical(F.col("text")), F.lit(" ")).alias("held"))
         .join(F.broadcast(searched), held.contains(form))
+        .where(~F.array_contains("entire", F.sha2(held, 256)))  # found by its digest
         .select(
             "doc_id", "licence", ((F.length(held) - F.length(F.replace(held, form, F.lit("")))) / F.length(form)).cast("int").alias("places"),
-            F.array_contains("entire", F.sha2(held, 256)).alias("whole"),
+            F.lit(False).alias("whole"),
         )
     )
     found = as_units.unionByName(anywhere)

@@ -107,12 +107,12 @@ def test_licences_match_whole_units_only(spark):
     rows = [
         (1, "Some text.\nReleased under the  MIT Licence."), (2, "released under the mit license"), (3, "It was released under the MIT License."),
         (4, "Copyright (c) 2020 A. Person\nLicensed under the Apache License, version 2.0"), (5, "All rights reserved.\n\nAll rights reserved."),
-        (6, "intro\n\n" + licences.KNOWN_TEXTS[5][1] + "\n\nmore"), *[(k + 10, t) for k, t in ODD],
+        (6, "intro\n\n" + licences.KNOWN_TEXTS[5][1] + "\n\nmore"), (7, "MIT License" + "\n" * 400), *[(k + 10, t) for k, t in ODD],
     ]
     found = {(r.doc_id, r.licence): (r.n_places, r.whole_text) for r in licences.find_licences(_docs(spark, rows)).collect()}
     assert found == {
         (1, "MIT"): (1, False), (2, "MIT"): (1, True), (4, "Apache-2.0"): (2, True),
-        (5, "LicenseRef-all-rights-reserved"): (2, False), (6, "MIT"): (1, False),
+        (5, "LicenseRef-all-rights-reserved"): (2, False), (6, "MIT"): (1, False), (7, "MIT"): (2, True),
     }
 
 
@@ -130,11 +130,12 @@ def test_entire_licences_and_file_headers_are_found(spark):
         (1001, f"The MIT License (MIT)\n\nCopyright (c) 2020 A. Person\n\n{texts['MIT']}"),
         (1002, texts["BSD-3-Clause"].replace("the copyright holder nor", "Made-Up Company, Inc. nor")),
         (1003, texts["MIT"].replace("free of charge", "for a fee")),
+        (1004, "\n" * 400 + texts["GPL-3.0"] + "\n" * 400),
     ]
     found = {(r.doc_id, r.licence): r.whole_text for r in licences.find_licences(_docs(spark, rows)).collect()}
     expected = {(10 * k + part, licence): part == 0 for k, licence in enumerate(texts) for part in (0, 1)}
     expected[10 * list(texts).index("MPL-1.1"), "LicenseRef-all-rights-reserved"] = False  # a line of its own there
-    assert found == expected | {(1000, "Apache-2.0"): False, (1001, "MIT"): True, (1002, "BSD-3-Clause"): True}
+    assert found == expected | {(1000, "Apache-2.0"): False, (1001, "MIT"): True, (1002, "BSD-3-Clause"): True, (1004, "GPL-3.0"): True}
 
 
 @pytest.fixture(scope="module")
