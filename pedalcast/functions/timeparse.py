@@ -100,6 +100,16 @@ def start_hour(raw: Column) -> Column:
     )
 
 
+def trip_time(raw: Column) -> Column:
+    """Trip time text -> its exact moment (timestamp_ntz), cut to microseconds; null where :func:`start_hour` is."""
+    def parse(t: Column) -> Column:
+        fraction = F.coalesce(F.concat(F.lit("0."), F.substring(t, 21, 6)).try_cast("decimal(18,6)"), F.lit(0))
+        iso = _let(_iso_parts(t), lambda p: _hour_of(p, keep_minutes=True)) + F.make_dt_interval(secs=fraction)
+        return F.when(t.rlike(ISO_START), iso).when(t.rlike(US_START), _let(_us_parts(t), lambda p: _hour_of(p, keep_minutes=True)))
+
+    return _let(strip_blank(raw), parse)
+
+
 def report_time(raw: Column) -> Column:
     """Weather report time ``YYYY-MM-DD[T ]HH:MM:SS`` -> exact timestamp_ntz, or null."""
 

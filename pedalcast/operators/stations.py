@@ -1,8 +1,8 @@
-"""Departures and arrivals of docking stations, from trip lines whose columns differ by file."""
+"""Departures and arrivals of docking stations, and how many bikes and free docks they call for."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.timeparse import start_hour, strip_blank
@@ -42,3 +42,36 @@ def station_hourly_flows(trip_files: DataFrame, trip_records: DataFrame) -> Data
         F.count_if(F.col("arrival") == 0).alias("departures"), F.count_if(F.col("arrival") == 1).alias("arrivals")
     )
     return flows.withColumn("net_flow", F.col("arrivals") - F.col("departures"))
+
+
+def station_rebalancing_needs(trips: DataFrame) -> DataFrame:
+    """Bikes and free docks that each station needs at the start of a day so that it never runs empty or full.
+
+    ``trips`` is the typed trip table.  A station's balance starts every day at 0; arrivals raise
+    it and departures lower it, those of the same moment together.  Moves are added up by moment
+    before the shuffle, and the balance is followed within each hour first and then over a day's
+    hours, so that a busy station's day isn't one task's work.
+    """
+    station = ["system_code", "station_id", "day"]
+    moves = F.array(
+        F.struct(F.col("start_station_id").alias("station_id"), F.col("started_at").alias("moment"), F.lit(0).alias("arrival")),
+        F.struct(F.col("end_station_id").alias("station_id"), F.col("ended_at").alias("moment"), F.lit(1).alias("arrival")),
+    )
+    moments = (
+        trips.select("system_code", F.inline(moves)).where("station_id is not null and moment is not null")
+        .groupBy("system_code", "station_id", "moment")
+        .agg(F.count_if(F.col("arrival") == 0).alias("departures"), F.count_if(F.col("arrival") == 1).alias("arrivals"))
+        .withColumns({"day": F.to_date("moment"), "hour": F.hour("moment"), "change": F.col("arrivals") - F.col("departures")})
+    )
+    in_hour = Window.partitionBy(*station, "hour").orderBy("moment").rowsBetween(Window.unboundedPreceding, 0)
+    hours = moments.withColumn("balance", F.sum("change").over(in_hour)).groupBy(*station, "hour").agg(
+        *[F.sum(c).alias(c) for c in ("departures", "arrivals", "change")], F.min("balance").alias("lowest"), F.max("balance").alias("highest")
+    )
+    earlier = Window.partitionBy(*station).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    return hours.withColumn("before", F.coalesce(F.sum("change").over(earlier), F.lit(0))).groupBy(*station).agg(
+        F.sum("departures").alias("departures"),
+        F.sum("arrivals").alias("arrivals"),
+        F.greatest(-F.min(F.col("before") + F.col("lowest")), F.lit(0)).alias("bikes_needed"),
+        F.greatest(F.max(F.col("before") + F.col("highest")), F.lit(0)).alias("docks_needed"),
+        F.sum("change").alias("net_change"),
+    )

@@ -21,6 +21,11 @@ WEATHER_SOURCE = "noaa_lcd"
 OBSERVED, INTERPOLATED, CARRIED, FALLBACK = 0, 1, 2, 3
 
 
+def routine_reports(reports: DataFrame) -> DataFrame:
+    """Reports whose trimmed type is exactly ``FM-15``."""
+    return reports.filter(F.btrim(F.col("report_type"), F.lit(" \t\r\n")) == F.lit(ROUTINE_REPORT))
+
+
 def first_reports(reports: DataFrame) -> DataFrame:
     """(station, hour, report_ts, temp, rhum, wspd): the routine report that stands for each hour, metric units.
 
@@ -29,8 +34,7 @@ def first_reports(reports: DataFrame) -> DataFrame:
     are null, with ties going to the smallest (temp, rhum, wspd), nulls first.  The
     choice is a plain ``min`` over a struct, so Spark aggregates map-side.
     """
-    routine = reports.filter(F.btrim(F.col("report_type"), F.lit(" \t\r\n")) == F.lit(ROUTINE_REPORT))
-    parsed = routine.select(
+    parsed = routine_reports(reports).select(
         "station",
         report_time(F.col("report_date")).alias("report_ts"),
         fahrenheit_to_celsius(clean_measurement(F.col("temp_text"))).alias("temp"),
@@ -120,6 +124,12 @@ def hourly_weather(systems: DataFrame, observations: DataFrame, year: int) -> Da
     )
 
 
+def hourly_weather_by_system(systems: DataFrame, weather: DataFrame, year: int) -> DataFrame:
+    """The series of :func:`hourly_weather` once for each system; systems that share a station get equal values."""
+    spine = hour_spine(systems.select("system_code", F.col("weather_station").alias("station")), year)
+    return spine.join(weather, ["station", "hour"]).select("system_code", "hour", *MEASURES, "weather_quality_flag", "weather_source")
+
+
 def weather_fill_forward_backward(systems: DataFrame, observations: DataFrame, year: int) -> DataFrame:
     """Gaps take the last earlier observation, else the first later one; never observed stays null."""
     grid = _neighbours(station_observation_grid(systems, observations, year), MEASURES)

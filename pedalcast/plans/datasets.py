@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import dashboard, distributions, generalization, modeling, quality, reports, stations, summaries
+from ..operators import dashboard, distributions, effects, generalization, modeling, quality, reports, stations, summaries
 from ..operators import master as master_ops
 from ..operators import trips as trip_ops
 from ..operators import weather as weather_ops
 from ..operators.spine import hour_spine
+from ..operators.trip_table import standard_trips
 from ..sources import tables
 from . import ingest
 from .storage import materialize, scratch_path
@@ -56,6 +57,11 @@ def station_hourly_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.station_hourly_flows(tables.read_trip_files(spark, data_dir), tables.read_trip_records(spark, data_dir))
 
 
+def station_rebalancing_needs(spark: SparkSession, data_dir: str) -> DataFrame:
+    trips = standard_trips(tables.read_trip_files(spark, data_dir), tables.read_trip_records(spark, data_dir))
+    return stations.station_rebalancing_needs(trips)
+
+
 def hour_spine_of_systems(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     return hour_spine(tables.read_systems(spark, data_dir).select("system_code"), year)
 
@@ -68,6 +74,10 @@ def hourly_weather(spark: SparkSession, data_dir: str, year: int = YEAR) -> Data
     return ingest.hourly_weather(spark, data_dir, year)
 
 
+def hourly_weather_by_system(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+    return weather_ops.hourly_weather_by_system(tables.read_systems(spark, data_dir), ingest.hourly_weather(spark, data_dir, year), year)
+
+
 def weather_fill_forward_backward(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     systems = tables.read_systems(spark, data_dir)
     return weather_ops.weather_fill_forward_backward(systems, ingest.weather_observations(spark, data_dir), year)
@@ -234,6 +244,17 @@ def weather_trend_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.weather_trend_lines(master(spark, data_dir))
 
 
+# Effects --------------------------------------------------------------------------------
+
+def rain_effect_by_rider_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    rain = effects.hourly_rain(tables.read_rain_reports(spark, data_dir))
+    return effects.rain_effect_by_rider_class(master(spark, data_dir), tables.read_systems(spark, data_dir), rain)
+
+
+def unexplained_demand_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return effects.unexplained_demand_days(master(spark, data_dir))
+
+
 # Models ---------------------------------------------------------------------------------
 
 def _model_rows(spark: SparkSession, data_dir: str, with_folds: bool):

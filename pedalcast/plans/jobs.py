@@ -17,6 +17,7 @@ from ..operators import master as master_ops
 from ..operators import modeling, quality, summaries
 from ..operators import trips as trip_ops
 from ..operators import weather as weather_ops
+from ..operators.trip_table import standard_trips
 from ..sources import sinks, tables
 from ..streaming import demand_stream, trip_stream
 from . import datasets, ingest, upkeep
@@ -62,6 +63,18 @@ def build_hourly_master(spark: SparkSession, data_dir: str, output_dir: str | No
     return run_ingest(spark, data_dir, _out(spark, output_dir, "ingest"))
 
 
+def standard_trip_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write all systems' trips as one typed table to a new folder and return it.
+
+    Fails, before anything is written, when a file has no start or rider column.
+    """
+    files = tables.read_trip_files(spark, data_dir)
+    trip_ops.require_resolved_columns(trip_ops.detect_trip_columns(files))
+    trips, path = standard_trips(files, tables.read_trip_records(spark, data_dir)), _out(spark, output_dir, "trips")
+    trips.write.parquet(path)
+    return spark.read.schema(trips.schema).parquet(path)
+
+
 def publish_master_table(spark: SparkSession, data_dir: str, table_name: str = MASTER_TABLE,
                          root: str | None = None) -> DataFrame:
     """Publish the master with boolean flags by name, once its key and required columns have been checked."""

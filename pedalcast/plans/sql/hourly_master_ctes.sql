@@ -220,4 +220,41 @@ published AS (
     SELECT * REPLACE (is_imputed_rides = 1 AS is_imputed_rides, is_weekend = 1 AS is_weekend,
                       holiday = 1 AS holiday, workingday = 1 AS workingday)
     FROM master
+),
+trip_headers(name, place, header) AS (
+    VALUES ('ended_at', 1, 'enddate'), ('ended_at', 2, 'stoptime'), ('ended_at', 3, 'endedat'), ('ended_at', 4, 'endtime'),
+           ('duration', 1, 'duration'), ('duration', 2, 'tripduration'), ('duration', 3, 'durationsec'),
+           ('start_id', 1, 'startstationnumber'), ('start_id', 2, 'fromstationid'), ('start_id', 3, 'startstationid'), ('start_id', 4, 'startstation'),
+           ('start_name', 1, 'startstationname'), ('start_name', 2, 'fromstationname'), ('start_name', 3, 'startstation'),
+           ('end_id', 1, 'endstationnumber'), ('end_id', 2, 'tostationid'), ('end_id', 3, 'endstationid'), ('end_id', 4, 'endstation'),
+           ('end_name', 1, 'endstationname'), ('end_name', 2, 'tostationname'), ('end_name', 3, 'endstation'),
+           ('bike', 1, 'bikenumber'), ('bike', 2, 'bikeid'), ('bike', 3, 'bike')
+),
+trip_places AS (
+    SELECT source_file, name, arg_min(pos, place * 1000 - pos) AS pos
+    FROM header_items JOIN trip_headers ON trip_headers.header = regexp_replace(lower(header_items.header), '[^\p{L}\p{N}]', '', 'g')
+    GROUP BY ALL
+),
+trip_texts AS (
+    SELECT record_id, name, pos, trim([f01, f02, f03, f04, f05, f06, f07, f08, f09, f10, f11, f12][pos], E' \t\r\n\f\x0B') AS text
+    FROM trip_records JOIN trip_places USING (source_file)
+    UNION ALL SELECT record_id, 'started_at', 0, trim(start_text, E' \t\r\n\f\x0B') FROM lines WHERE hour IS NOT NULL
+),
+trip_columns AS (
+    SELECT record_id,
+           max(text) FILTER (name = 'started_at') AS started, max(text) FILTER (name = 'ended_at') AS ended, max(text) FILTER (name = 'duration') AS duration,
+           max(text) FILTER (name = 'start_id') AS start_id, max(text) FILTER (name = 'end_id') AS end_id, max(text) FILTER (name = 'bike') AS bike,
+           CASE WHEN max(pos) FILTER (name = 'start_id') IS DISTINCT FROM max(pos) FILTER (name = 'start_name') THEN max(text) FILTER (name = 'start_name') END AS start_name,
+           CASE WHEN max(pos) FILTER (name = 'end_id') IS DISTINCT FROM max(pos) FILTER (name = 'end_name') THEN max(text) FILTER (name = 'end_name') END AS end_name
+    FROM trip_texts GROUP BY record_id
+),
+trip_table AS (
+    SELECT record_id, system_code, source_file,
+           try_strptime(regexp_replace(replace(started, 'T', ' '), '(\.\d{6})\d+$', '\1'), ['%Y-%m-%d %H:%M:%S.%f', '%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M', '%m/%d/%Y %H:%M:%S', '%m/%d/%Y %H:%M']) AS started_at,
+           CASE WHEN regexp_full_match(ended, '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?|\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}(:\d{2})?') THEN
+               try_strptime(regexp_replace(replace(ended, 'T', ' '), '(\.\d{6})\d+$', '\1'), ['%Y-%m-%d %H:%M:%S.%f', '%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M', '%m/%d/%Y %H:%M:%S', '%m/%d/%Y %H:%M']) END AS ended_at,
+           CASE WHEN regexp_full_match(trim(replace(duration, ',', '')), '-?(\d+\.?\d*|\.\d+)') THEN replace(duration, ',', '')::DOUBLE END AS duration_seconds,
+           nullif(start_id, '') AS start_station_id, nullif(start_name, '') AS start_station_name,
+           nullif(end_id, '') AS end_station_id, nullif(end_name, '') AS end_station_name, nullif(bike, '') AS bike_id, rider_class
+    FROM lines JOIN trip_columns USING (record_id) WHERE hour IS NOT NULL
 )

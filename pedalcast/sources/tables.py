@@ -64,5 +64,10 @@ def read_weather_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather_texts(spark.read.schema(WEATHER_REPORTS_SCHEMA).parquet(table_path(data_dir, "weather_reports")))
 
 
+def read_rain_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    reports = spark.read.schema(WEATHER_REPORTS_SCHEMA).parquet(table_path(data_dir, "weather_reports"))
+    return reports.select("station", "report_type", "report_date", F.col("hourly_precipitation").alias("rain_text"))
+
+
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(EVENTS_SCHEMA).parquet(table_path(data_dir, "events")).select("event_id", "ts", "event_type")

@@ -22,7 +22,7 @@ def duckdb_result(data_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
@@ -60,9 +60,9 @@ def assert_same(spark_df, expected: pd.DataFrame, keys: list[str], rel: float =
                        columns=spark_df.columns)
     assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
     assert len(got) == len(expected), f"{len(got)} rows vs {len(expected)} expected"
-    for frame in (got, expected):
-        for k in keys:
-            if pd.api.types.is_datetime64_any_dtype(frame[k]):
+    for k in keys:
+        if any(pd.api.types.is_datetime64_any_dtype(frame[k]) for frame in (got, expected)):  # Spark's dates arrive as objects
+            for frame in (got, expected):
                 frame[k] = frame[k].astype("datetime64[us]")
     g = got.set_index(keys).sort_index()
     e = expected.set_index(keys).sort_index()
