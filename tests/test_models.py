@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from pedalcast.models import forest as forests
 from pedalcast.models.forest import fit_trees
 from pedalcast.plans import datasets
 
@@ -56,6 +57,34 @@ def test_forest_predictions_stay_in_training_range_and_repeat():
     assert np.argmax(first.importances) == 0
 
 
+def _hours(rows):
+    """Made-up features of every kind: continuous, with few values, with two, and constant."""
+    rng = np.random.default_rng(8)
+    X = np.column_stack([rng.normal(size=rows), rng.integers(0, 24, rows), rng.integers(0, 2, rows), np.ones(rows)])
+    return X, np.round(np.abs(5 * X[:, 0] + X[:, 1] * X[:, 2]))
+
+
+def test_trees_that_grow_side_by_side_are_those_that_grow_alone(monkeypatch):
+    X, y = _hours(500)
+    together = fit_trees(X, y, 7, 42)
+    monkeypatch.setattr(forests, "_ROWS_AT_ONCE", 1)
+    alone = fit_trees(X, y, 7, 42)
+    assert np.array_equal(together.predict(X), alone.predict(X)) and np.array_equal(together.importances, alone.importances)
+
+
+def test_first_split_is_the_best_of_all():
+    X, y = _hours(200)
+    tree = fit_trees(X, y, 1, 42)
+    drawn = np.random.default_rng([42, 0]).integers(0, 200, 200)
+    X, y = X[drawn], y[drawn]
+    errors = {
+        (f, cut): sum(((y[side] - y[side].mean()) ** 2).sum() for side in (X[:, f] <= cut, X[:, f] > cut))
+        for f in range(4) for cut in np.unique(X[:, f])[:-1]
+    }
+    right = X[:, tree.feature[0]] > tree.value[0]
+    assert sum(((y[side] - y[side].mean()) ** 2).sum() for side in (right, ~right)) == pytest.approx(min(errors.values()))
+
+
 def test_forest_beats_linear_on_a_nonlinear_signal():
     rng = np.random.default_rng(5)
     X = rng.uniform(-3, 3, size=(600, 2))
