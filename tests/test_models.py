@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 from datetime import datetime
 
 import numpy as np
@@ -85,6 +86,11 @@ def test_first_split_is_the_best_of_all():
     assert sum(((y[side] - y[side].mean()) ** 2).sum() for side in (right, ~right)) == pytest.approx(min(errors.values()))
 
 
+def test_stored_forest_takes_few_bytes_a_node():
+    forest = fit_trees(*_hours(2000), 10, 42)
+    assert len(pickle.dumps(forest)) < 16 * len(forest.feature)
+
+
 def test_forest_beats_linear_on_a_nonlinear_signal():
     rng = np.random.default_rng(5)
     X = rng.uniform(-3, 3, size=(600, 2))
