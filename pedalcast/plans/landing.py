@@ -27,6 +27,8 @@ WEATHER_HEADERS = {
 REQUIRED_WEATHER_HEADERS = ["STATION", "REPORT_TYPE", "DATE"]
 # Files with more columns than this are refused.
 WEATHER_FILE_WIDTH = 160
+# Trip lines are many and alike, so a closer packing than Spark's usual one pays.
+CODEC = "zstd"
 
 
 def _refuse(files: DataFrame, reason: str) -> None:
@@ -36,6 +38,15 @@ def _refuse(files: DataFrame, reason: str) -> None:
         raise IngestError(f"{reason}: {', '.join(names)}")
 
 
+def trip_lines(records: DataFrame, known: DataFrame) -> DataFrame:
+    """The raw trip lines among the records of CSV files; ``known`` tells each file's system and where its header is."""
+    lines = records.join(known.select("source_file", "system_code", "header_id"), "source_file").where("record_id > header_id")
+    return lines.select(
+        "record_id", "system_code", "source_file", (F.col("record_id") - F.col("header_id") + 1).alias("line_no"),
+        *[F.get("fields", F.lit(k)).alias(c) for k, c in enumerate(tables.TRIP_FIELDS)],
+    )
+
+
 def land_trip_csv_files(spark: SparkSession, folder: str, owners: DataFrame, output_dir: str | None = None) -> DataFrame:
     """Write the trip lines of all CSV files in ``folder`` and return them.
 
@@ -50,19 +61,16 @@ def land_trip_csv_files(spark: SparkSession, folder: str, owners: DataFrame, out
     width = len(tables.TRIP_FIELDS)
     files = csv_folders.list_files(spark, folder).join(owners.select("source_file", "system_code"), "source_file", "left")
     _refuse(files.where("system_code is null"), "No system is known for these trip files")
-    records = materialize(csv_folders.read_records(spark, folder, width + 1), "csv-records")
+    records = materialize(csv_folders.read_records(spark, folder, width + 1), "csv-records", compression=CODEC)
     headers = materialize(csv_folders.headers(records), "csv-headers")
     _refuse(headers.where(F.size("header_names") > width), f"These trip files have more than {width} columns")
 
-    known = files.join(headers, "source_file", "left")
+    # Stored, so that Spark knows how few files there are and doesn't shuffle the records to join them.
+    known = materialize(files.join(headers, "source_file", "left"), "csv-files")
     known.select(
         "source_file", "system_code", F.coalesce("header_names", F.array().cast("array<string>")).alias("header_names"), "delivered_at"
     ).write.parquet(tables.table_path(output, "trip_files"))
-    lines = records.join(known.select("source_file", "system_code", "header_id"), "source_file").where("record_id > header_id")
-    lines.select(
-        "record_id", "system_code", "source_file", (F.col("record_id") - F.col("header_id") + 1).alias("line_no"),
-        *[F.get("fields", F.lit(k)).alias(c) for k, c in enumerate(tables.TRIP_FIELDS)],
-    ).write.parquet(tables.table_path(output, "trip_records"))
+    trip_lines(records, known).write.option("compression", CODEC).parquet(tables.table_path(output, "trip_records"))
     return tables.read_trip_records(spark, output)
 
 

@@ -31,6 +31,21 @@ TRIPS = {
 }
 
 
+def test_records_are_joined_to_a_file_list_known_to_be_small(spark, tmp_path, monkeypatch):
+    sizes, trip_lines = [], landing.trip_lines
+
+    def noted(records, known):
+        sizes.append(int(str(known._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())))
+        return trip_lines(records, known)
+
+    monkeypatch.setattr(landing, "trip_lines", noted)
+    for k in range(30):
+        _write(str(tmp_path), f"{k}.csv", [["started_at", "usertype"], *[["2023-01-02 10:00:00", "Customer"]] * 200])
+    owners = spark.createDataFrame([(f"{k}.csv", "SYS-1") for k in range(30)], "source_file string, system_code string")
+    assert landing.land_trip_csv_files(spark, str(tmp_path), owners).count() == 6000
+    assert sizes[0] < 100_000
+
+
 def test_trip_files_come_back_unchanged(spark, tmp_path):
     folder, output = str(tmp_path / "in"), str(tmp_path / "out")
     for name, rows in TRIPS.items():
