@@ -155,12 +155,24 @@ def test_pieces_equal_the_library_and_decode_again(spark, model_file):
 def test_very_long_words_are_encoded(spark, model_file):
     draw = random.Random(3)
     rows = [(1, "a" * 200_000), (2, "".join(draw.choices("aeinrst", k=200_000))), (3, "".join(draw.choices("eéß漢 ", weights=[40, 3, 3, 1, 1], k=50_000)))]
-    rows += [(k, "".join(draw.choices("enrst", k=k))) for k in range(55, 70)]  # both sides of the longest word that is cut by Spark
+    rows += [(k, "".join(draw.choices("enrst", k=k))) for k in range(55, 70)]  # both sides of the longest word that is encoded along with others
     encoded = pieces.encode(_docs(spark, rows), pieces.Vocabulary.load(model_file, "bpe"))
     reference = sentencepiece.SentencePieceProcessor(model_file=model_file)
     assert {r.doc_id: r.pieces for r in encoded.collect()} == {i: reference.encode(t) for i, t in rows}
 
 
+def test_merged_pieces_need_no_shuffle(spark, model_file):
+    texts = [None, "", "one two  three", "漢字 🎉 two", "x" * 70, "three\none", ""] * 5
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    encoded = pieces.encode(documents, pieces.Vocabulary.load(model_file, "bpe"))
+    assert "Exchange" not in encoded._jdf.queryExecution().executedPlan().toString()
+    reference = sentencepiece.SentencePieceProcessor(model_file=model_file)
+    expected = {i: reference.encode(t or "") for i, t in enumerate(texts)}
+    for chars_at_once in (1, 50):
+        parts = pieces._encode_in_place(documents, pieces.Vocabulary.load(model_file, "bpe"), chars_at_once)
+        assert {r.doc_id: r.pieces for r in parts.collect()} == expected
+
+
 def test_unigram_vocabularies_take_the_best_sum(spark):
     scores = {"▁": -3.0, "a": -3.0, "b": -3.0, "ab": -4.0, "▁a": -4.5, "ba": -4.0, "bab": -9.0, "▁ab": -9.0}
     vocabulary = pieces.Vocabulary("unigram", {p: (k + 1, s) for k, (p, s) in enumerate(scores.items())}, (0,) * 256, 0)
