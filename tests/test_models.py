@@ -86,6 +86,23 @@ def test_first_split_is_the_best_of_all():
     assert sum(((y[side] - y[side].mean()) ** 2).sum() for side in (right, ~right)) == pytest.approx(min(errors.values()))
 
 
+def test_packed_sums_of_a_year_of_hours_are_exact():
+    rng = np.random.default_rng(4)
+    weight, y = rng.integers(1, 5, 2000), rng.integers(-(2**24) + 1, 2**24, 8784).astype(float)
+    sums = forests._Sums.of(y)
+    packed = sums.pack(weight, y[:2000])
+    for total in (packed.cumsum()[-1], np.bincount(np.zeros(2000, int), packed.astype(float)).astype(np.int64)[0]):
+        assert sums.parts(total) == (weight.sum(), (weight * y[:2000]).sum() * sums.scale)
+
+
+@pytest.mark.parametrize("factor", [1.0, -1.0, 1 / 3, 1e9])
+def test_trees_part_all_rows_of_their_sample_whatever_the_size_of_the_target(factor):
+    X, y = _hours(300)
+    y = y * factor
+    drawn = np.unique(np.random.default_rng([42, 0]).integers(0, 300, 300))
+    np.testing.assert_allclose(fit_trees(X, y, 1, 42).predict(X[drawn]), y[drawn])
+
+
 def test_stored_forest_takes_few_bytes_a_node():
     forest = fit_trees(*_hours(2000), 10, 42)
     assert len(pickle.dumps(forest)) < 16 * len(forest.feature)
